@@ -87,23 +87,38 @@ AS241_F = [
 CHISQ1_MEDIAN = 0.4549
 
 
-def _horner(coefficients: list[float], x: Column) -> Column:
-    acc = F.lit(coefficients[-1])
+def _horner(coefficients: list[Column], x: Column) -> Column:
+    acc = coefficients[-1]
     for c in reversed(coefficients[:-1]):
-        acc = acc * x + F.lit(c)
+        acc = acc * x + c
     return acc
 
 
-def _tail_value(r: Column) -> Column:
-    """AS 241 tail branches for ``r = sqrt(-ln p)``; returns the positive quantile magnitude."""
-    near = _horner(AS241_C, r - F.lit(1.6)) / _horner(AS241_D, r - F.lit(1.6))
-    far = _horner(AS241_E, r - F.lit(5.0)) / _horner(AS241_F, r - F.lit(5.0))
-    return F.when(r <= F.lit(5.0), near).otherwise(far)
+def _as241(central: Column, q: Column, r: Column) -> Column:
+    """AS 241 magnitude: ``q * A(v)/B(v)`` centrally, else ``C/D`` (r <= 5) or ``E/F`` at the tail.
 
+    Each branch picks its coefficients first, so one numerator and one
+    denominator polynomial are generated instead of six. Callers mask invalid
+    input to null at the leaf instead of wrapping the result in a CASE, so
+    Spark's common-subexpression elimination applies and the generated code
+    stays small wherever the optimizer inlines it.
+    """
+    near = r <= F.lit(5.0)
+    v = (
+        F.when(central, F.lit(0.180625) - q * q)
+        .when(near, r - F.lit(1.6))
+        .otherwise(r - F.lit(5.0))
+    )
+
+    def coefficients(cen: list[float], nr: list[float], far: list[float]) -> list[Column]:
+        return [
+            F.when(central, F.lit(c)).when(near, F.lit(n)).otherwise(F.lit(f))
+            for c, n, f in zip(cen, nr, far)
+        ]
 
-def _central_value(q: Column) -> Column:
-    r = F.lit(0.180625) - q * q
-    return q * _horner(AS241_A, r) / _horner(AS241_B, r)
+    num = _horner(coefficients(AS241_A, AS241_C, AS241_E), v)
+    den = _horner(coefficients(AS241_B, AS241_D, AS241_F), v)
+    return num / den * F.when(central, q).otherwise(F.lit(1.0))
 
 
 def is_valid_p(p: ColumnOrName) -> Column:
@@ -118,39 +133,28 @@ def p_to_z(p: ColumnOrName) -> Column:
     Central branch (P >= 0.15) uses ``q = (1 - P) / 2``; the tail uses
     ``r = sqrt(ln 2 - ln P)``. Z squared is the upper 1-df chi-square quantile.
     """
-    c = _col(p)
+    c = F.when(is_valid_p(p), _col(p))
     half = c / F.lit(2.0)
-    q = F.lit(0.5) - half
-    central = _central_value(q)
+    central = F.abs(half - F.lit(0.5)) <= F.lit(0.425)
     r = F.sqrt(F.lit(math.log(2.0)) - F.log(c))
-    z = F.when(F.abs(half - F.lit(0.5)) <= F.lit(0.425), central).otherwise(_tail_value(r))
-    return F.when(is_valid_p(c), z).otherwise(F.lit(None).cast("double"))
+    return _as241(central, F.lit(0.5) - half, r)
 
 
 def signed_z(p: ColumnOrName, beta: ColumnOrName) -> Column:
     """``p_to_z`` with the sign of the effect size; 0 for beta 0, null for null or NaN beta."""
-    z = p_to_z(p)
     b = _col(beta)
-    return (
-        F.when(z.isNull() | b.isNull() | F.isnan(b), F.lit(None).cast("double"))
-        .when(b > F.lit(0.0), z)
-        .when(b < F.lit(0.0), -z)
-        .otherwise(F.lit(0.0))
-    )
+    return p_to_z(p) * F.signum(F.when(~F.isnan(b), b))
 
 
 def norm_ppf(p: ColumnOrName) -> Column:
     """Standard normal quantile of ``p`` in (0, 1); null outside."""
-    c = _col(p)
+    raw = _col(p)
+    c = F.when((raw > F.lit(0.0)) & (raw < F.lit(1.0)), raw)
     q = c - F.lit(0.5)
+    central = F.abs(q) <= F.lit(0.425)
     r = F.sqrt(-F.log(F.least(c, F.lit(1.0) - c)))
-    tail = _tail_value(r)
-    value = F.when(F.abs(q) <= F.lit(0.425), _central_value(q)).otherwise(
-        F.when(q < F.lit(0.0), -tail).otherwise(tail)
-    )
-    return F.when(c.isNotNull() & (c > F.lit(0.0)) & (c < F.lit(1.0)), value).otherwise(
-        F.lit(None).cast("double")
-    )
+    sign = F.when(central | (q >= F.lit(0.0)), F.lit(1.0)).otherwise(F.lit(-1.0))
+    return _as241(central, q, r) * sign
 
 
 def norm_pdf(x: ColumnOrName) -> Column:
@@ -161,20 +165,16 @@ def norm_pdf(x: ColumnOrName) -> Column:
 def liability_factor(pop_prev: ColumnOrName, samp_prev: ColumnOrName) -> Column:
     """Observed-to-liability scale factor ``K^2 (1-K)^2 / (P (1-P) phi(q)^2)``, ``q = Phi^-1(1-K)``.
 
-    Null unless both prevalences lie in (0, 1).
+    Null unless both prevalences lie in (0, 1). Invalid inputs are masked to
+    null at the leaves, so no CASE wraps the (shared) density term.
     """
-    k = _col(pop_prev)
-    p = _col(samp_prev)
-    density = norm_pdf(norm_ppf(F.lit(1.0) - k))
-    factor = (k * k * (F.lit(1.0) - k) * (F.lit(1.0) - k)) / (
-        p * (F.lit(1.0) - p) * density * density
-    )
     ok = (
-        k.isNotNull()
-        & p.isNotNull()
-        & (k > F.lit(0.0))
-        & (k < F.lit(1.0))
-        & (p > F.lit(0.0))
-        & (p < F.lit(1.0))
+        (_col(pop_prev) > F.lit(0.0))
+        & (_col(pop_prev) < F.lit(1.0))
+        & (_col(samp_prev) > F.lit(0.0))
+        & (_col(samp_prev) < F.lit(1.0))
     )
-    return F.when(ok, factor).otherwise(F.lit(None).cast("double"))
+    k = F.when(ok, _col(pop_prev))
+    p = F.when(ok, _col(samp_prev))
+    density = norm_pdf(norm_ppf(F.lit(1.0) - k))
+    return (k * k * (F.lit(1.0) - k) * (F.lit(1.0) - k)) / (p * (F.lit(1.0) - p) * density * density)

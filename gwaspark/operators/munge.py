@@ -64,19 +64,22 @@ def dedupe_by_rsid(rows: DataFrame) -> DataFrame:
 
 
 def with_z(rows: DataFrame) -> DataFrame:
-    """``study_id, SNP, Z, N (double), A1, A2`` of deduped rows."""
-    return rows.select(
-        "study_id", "SNP", p_to_z("P").alias("Z"), F.col("N").cast("double").alias("N"), "A1", "A2"
-    )
+    """``study_id, SNP, Z, N (double), A1, A2`` of deduped rows carrying ``Z``."""
+    return rows.select("study_id", "SNP", "Z", F.col("N").cast("double").alias("N"), "A1", "A2")
 
 
 def valid_annotated(gwas: DataFrame, allowlisted: DataFrame) -> DataFrame:
-    """Valid annotated rows, without the exact-repeat distinct (the dedupe makes it redundant)."""
-    return to_sumstats(match_lookup(gwas.where(gwas_valid_filter()), allowlisted, distinct=False))
+    """Valid annotated rows with their Z, without the exact-repeat distinct (the dedupe makes it redundant).
+
+    Z is computed before the dedupe window, so later filters on Z read a
+    column instead of having the quantile expression inlined into them.
+    """
+    rows = to_sumstats(match_lookup(gwas.where(gwas_valid_filter()), allowlisted, distinct=False))
+    return rows.withColumn("Z", p_to_z("P"))
 
 
 def deduped_rows(gwas: DataFrame, allowlisted: DataFrame) -> DataFrame:
-    """The preferred valid annotated row per (study, rsID), all sumstats columns."""
+    """The preferred valid annotated row per (study, rsID), all sumstats columns and Z."""
     return dedupe_by_rsid(valid_annotated(gwas, allowlisted))
 
 

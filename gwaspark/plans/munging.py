@@ -16,6 +16,7 @@ from gwaspark.operators import munge as mg
 from gwaspark.operators import qc
 from gwaspark.operators.annotate import rsid_match_rate
 from gwaspark.plans import sql_fragments as sq
+from gwaspark.session import materialize
 from gwaspark.sources import sinks
 from gwaspark.sources.tables import Tables, scan_gwas, scan_snp_list, scan_variant_index
 
@@ -29,13 +30,13 @@ def munge_studies_job(
 ) -> dict[str, list[str] | str]:
     """Munge every study; write sumstats per study, the QC table and the stage counts.
 
-    The deduped rows are checkpointed once and feed all three outputs.
+    The munged rows are stored once and feed all three outputs.
     """
     gwas = scan_gwas(spark, gwas_path)
     allowed = lk.sized_for_broadcast(
         lk.allowlisted_lookup(scan_variant_index(spark, index_path), scan_snp_list(spark, snp_list_path))
     )
-    munged = mg.munge(gwas, allowed).checkpoint(eager=True)
+    munged = materialize(mg.munge(gwas, allowed), "munged")
     written = sinks.write_per_study(munged, f"{out_dir}/sumstats", compression="gzip")
     qc.chisq_qc(munged, "study_id").write.mode("overwrite").parquet(f"{out_dir}/qc")
     mg.stage_counts(gwas, allowed, munged).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
@@ -63,7 +64,7 @@ def munge_studies_query(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_by_rsid_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return mg.deduped_rows(t.gwas_assoc(), allowed_lookup(t))
+    return mg.deduped_rows(t.gwas_assoc(), allowed_lookup(t)).drop("Z")
 
 
 def munge_stage_counts_query(spark: SparkSession, root: str) -> DataFrame:

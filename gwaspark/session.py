@@ -61,3 +61,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def set_partition_overwrite_dynamic(spark: SparkSession) -> None:
     """Overwrite only the partitions a write touches (per-study resumable sinks)."""
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+
+
+def materialize(df, name: str = "stage", small: bool = False):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    One job computes the rows once; the returned DataFrame's plan starts at
+    the stored files, so lineage is cut and the planner sees their real size.
+    ``small`` tables (per-study or per-block results) are written as one file.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    (df.coalesce(1) if small else df).write.parquet(path)
+    return spark.read.parquet(path)
