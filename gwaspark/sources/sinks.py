@@ -80,3 +80,42 @@ def write_per_study(
 def read_per_study_tsv(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Read a per-study TSV sink back (gzip is detected from the file suffix)."""
     return spark.read.options(header=True, sep="\t").schema(schema).csv(out_dir)
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Snapshot versions (``v=<n>`` folders with a ``_SUCCESS`` marker) under ``table_dir``."""
+    fs, hpath = _fs_and_path(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                out.append(int(name[2:]))
+    return sorted(out)
+
+
+def upsert_snapshot(updates: DataFrame, version: int, table_dir: str, keys: list[str]) -> None:
+    """Write snapshot ``version``: the latest earlier snapshot with ``updates`` replacing rows by ``keys``.
+
+    Rewriting the same version is idempotent, so a micro-batch replayed after
+    a restart produces the same snapshot. Meant for small keyed tables
+    (one row per study).
+    """
+    spark = updates.sparkSession
+    earlier = [v for v in committed_versions(spark, table_dir) if v < version]
+    merged = updates
+    if earlier:
+        previous = spark.read.parquet(f"{table_dir}/v={earlier[-1]}")
+        merged = previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+
+
+def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    versions = committed_versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no committed snapshot under {table_dir}")
+    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
