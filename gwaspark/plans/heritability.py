@@ -433,3 +433,113 @@ def study_h2_report_query(spark: SparkSession, root: str) -> DataFrame:
     return out.select(
         "study_id", "trait_type", "n_read", "n_kept", "lambda_gc", "low_mean", "h2", "h2_se", "intercept", "ratio", "h2_liab"
     )
+
+
+# Reference SQL (DuckDB, views named like the tables) stating what each query returns.
+
+_NUMBER = "'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _missing(v: str) -> str:
+    return f"(CASE WHEN {v} IS NULL OR {v} IN ('NA', '') THEN NULL ELSE {v} END)"
+
+
+def _bad(v: str) -> str:
+    return f"({v} IS NOT NULL AND {v} NOT IN ('NA', '') AND NOT regexp_matches({v}, {_NUMBER}))"
+
+
+PARSED_CTES = (
+    "lines AS (SELECT file_name, line_no, string_split(trim(regexp_replace(line, '\\r$', '')), chr(9)) AS f "
+    "FROM sumstats_files), "
+    "hdr AS (SELECT file_name, len(f) AS nf, coalesce(list_position(f, 'SNP'), 0) AS i_snp, "
+    "coalesce(list_position(f, 'Z'), 0) AS i_z, coalesce(list_position(f, 'N'), 0) AS i_n FROM lines WHERE line_no = 0), "
+    "lf AS (SELECT l.file_name, l.line_no, l.f, h.nf, h.i_snp, h.i_z, h.i_n, "
+    "CASE WHEN h.i_z > 0 AND h.i_z <= len(l.f) THEN l.f[h.i_z] END AS zf, "
+    "CASE WHEN h.i_n > 0 AND h.i_n <= len(l.f) THEN l.f[h.i_n] END AS nf_, "
+    "CASE WHEN h.i_snp > 0 AND h.i_snp <= len(l.f) THEN l.f[h.i_snp] END AS sf "
+    "FROM lines l LEFT JOIN hdr h USING (file_name)), "
+    "verdict AS (SELECT file_name, count(*) AS n_lines, CASE "
+    "WHEN NOT coalesce(bool_or(i_snp > 0 AND i_z > 0 AND i_n > 0), false) THEN 'missing_column' "
+    "WHEN bool_or(line_no > 0 AND len(f) <> nf) THEN 'bad_field_count' "
+    "WHEN bool_or(line_no > 0 AND (" + _bad("zf") + " OR " + _bad("nf_") + ")) THEN 'bad_value' END AS reason "
+    "FROM lf GROUP BY file_name), "
+    "parsed AS (SELECT regexp_replace(regexp_replace(regexp_extract(file_name, '([^/]*)$', 1), '\\.gz$', ''), "
+    "'\\.sumstats$', '') AS study, file_name, line_no, " + _missing("sf") + " AS SNP, "
+    "TRY_CAST(" + _missing("zf") + " AS DOUBLE) AS Z, TRY_CAST(" + _missing("nf_") + " AS DOUBLE) AS N FROM lf "
+    "WHERE line_no > 0 AND file_name IN (SELECT file_name FROM verdict WHERE reason IS NULL)), "
+    "sumstats AS (SELECT study, SNP, Z, N FROM (SELECT *, row_number() OVER (PARTITION BY study, SNP "
+    "ORDER BY line_no, file_name) AS rn FROM parsed WHERE SNP IS NOT NULL AND Z IS NOT NULL AND N IS NOT NULL) "
+    "WHERE rn = 1)"
+)
+
+READ_SUMSTATS_FILES_SQL = "WITH " + PARSED_CTES + " SELECT study, SNP, Z, N FROM sumstats"
+
+SUMSTATS_FILE_REJECTS_SQL = (
+    "WITH " + PARSED_CTES + " SELECT file_name, reason, n_lines FROM verdict WHERE reason IS NOT NULL"
+)
+
+# Regression rows: in both LD tables, finite Z, positive N.
+REGRESSION_ROWS_CTES = (
+    PARSED_CTES + ", reg AS (SELECT s.study, s.SNP, l.CHR, l.BP, s.Z, s.N, w.w_ld FROM sumstats s "
+    "JOIN ld_scores l ON s.SNP = l.SNP JOIN ld_weights w ON s.SNP = w.SNP WHERE isfinite(s.Z) AND s.N > 0), "
+    "caps AS (SELECT study, max(N) AS max_n, greatest(8e1, 1e-3 * max(N)) AS chisq_max FROM reg GROUP BY study)"
+)
+
+ANNOT_M_TOTALS_SQL = "SELECT annot, sum(m) AS m_total FROM annot_counts GROUP BY annot"
+
+CHISQ_CAP_SQL = "WITH " + REGRESSION_ROWS_CTES + " SELECT study, max_n, chisq_max FROM caps"
+
+FILTER_CHISQ_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + " SELECT r.study, c.chisq_max, count(*) AS n_before, "
+    "count(*) FILTER (WHERE r.Z * r.Z >= c.chisq_max) AS n_removed, "
+    "count(*) FILTER (WHERE r.Z * r.Z < c.chisq_max) AS n_after FROM reg r JOIN caps c USING (study) "
+    "GROUP BY r.study, c.chisq_max"
+)
+
+CHISQ_OUTLIER_SNPS_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + " SELECT r.study, r.SNP, r.Z, r.N, r.Z * r.Z AS chisq, c.chisq_max "
+    "FROM reg r JOIN caps c USING (study) WHERE r.Z * r.Z >= c.chisq_max"
+)
+
+QC_FEW_SNPS_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + " SELECT study, count(*) AS n_snps, count(*) < 200000 AS few_snps "
+    "FROM reg GROUP BY study"
+)
+
+REGRESSION_INPUT_QC_SQL = (
+    "WITH " + PARSED_CTES + " SELECT study, count(*) AS n_snps, avg(Z * Z) AS mean_chisq, median(Z * Z) / "
+    "4.549e-1 AS lambda_gc, max(Z * Z) AS max_chisq, avg(Z * Z) < 1.02e0 AS low_mean FROM sumstats "
+    "WHERE isfinite(Z) GROUP BY study"
+)
+
+REGRESSION_STAGE_COUNTS_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + ", "
+    "a AS (SELECT s.study, count(*) AS n_read, count(l.SNP) AS n_ref_ld, count(CASE WHEN l.SNP IS NOT NULL "
+    "AND w.SNP IS NOT NULL THEN 1 END) AS n_w_ld FROM sumstats s LEFT JOIN ld_scores l ON s.SNP = l.SNP "
+    "LEFT JOIN ld_weights w ON s.SNP = w.SNP GROUP BY s.study), "
+    "v AS (SELECT r.study, count(*) AS n_valid, count(*) FILTER (WHERE r.Z * r.Z < c.chisq_max) AS n_capped "
+    "FROM reg r JOIN caps c USING (study) GROUP BY r.study) "
+    "SELECT a.study, a.n_read, a.n_ref_ld, a.n_w_ld, coalesce(v.n_valid, 0) AS n_valid, "
+    "coalesce(v.n_capped, 0) AS n_capped FROM a LEFT JOIN v USING (study)"
+)
+
+JACKKNIFE_BLOCKS_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + " SELECT study, SNP, CAST(floor((row_number() OVER (PARTITION BY study "
+    "ORDER BY CHR, BP, SNP) - 1) * least(count(*) OVER (PARTITION BY study), 200) / count(*) OVER "
+    "(PARTITION BY study)) AS INTEGER) AS block FROM reg"
+)
+
+ANNOT_OVERLAP_SQL = (
+    "WITH u AS (UNPIVOT snp_annot ON base, coding, enhancer, promoter, conserved, tfbs INTO NAME annot VALUE v) "
+    "SELECT a.annot AS annot_i, b.annot AS annot_j, CAST(sum(a.v * b.v) AS BIGINT) AS n_overlap, "
+    "(SELECT count(*) FROM snp_annot) AS n_total FROM u a JOIN u b ON a.SNP = b.SNP GROUP BY a.annot, b.annot"
+)
+
+CONSTANT_ANNOTS_SQL = (
+    "WITH " + REGRESSION_ROWS_CTES + ", "
+    "u AS (UNPIVOT (SELECT r.study, l.base, l.coding, l.enhancer, l.promoter, l.conserved, l.tfbs FROM reg r "
+    "JOIN ld_scores l ON r.SNP = l.SNP) ON base, coding, enhancer, promoter, conserved, tfbs INTO NAME annot VALUE v), "
+    "m AS (SELECT annot, sum(m) AS m FROM annot_counts GROUP BY annot) "
+    "SELECT u.study, u.annot, min(v) AS min_score, max(v) AS max_score, min(v) = max(v) AS dropped, "
+    "any_value(m.m) AS m FROM u LEFT JOIN m USING (annot) GROUP BY u.study, u.annot"
+)

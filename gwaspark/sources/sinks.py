@@ -9,6 +9,8 @@ half-written study from a failed run is replaced, not appended to.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +33,12 @@ def written_partitions(spark: SparkSession, out_dir: str, column: str) -> list[s
     if not fs.exists(hpath):
         return []
     prefix = f"{column}="
-    jvm = spark.sparkContext._jvm
     values = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            values.append(jvm.org.apache.hadoop.fs.Path.unescapePathName(name[len(prefix):]))
+            # Spark escapes special characters in partition folder names as %XX.
+            values.append(unquote(name[len(prefix):]))
     return values
 
 

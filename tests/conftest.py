@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the dataset folders and DuckDB views over them.
+"""Shared fixtures: one local Spark session and the dataset folders.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 ``TEST_DATA_DIR`` environment variable.
@@ -6,29 +6,13 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from gwaspark.session import build_session
 
-TABLES = [
-    "gwas_assoc",
-    "variant_lookup",
-    "hm3_snps",
-    "study_manifest",
-    "study_traits",
-    "ld_scores",
-    "ld_weights",
-    "snp_annot",
-    "annot_counts",
-    "sumstats_files",
-]
-
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -57,65 +41,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return dataset("odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return v
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, "nan" if math.isnan(v) else f"{v:.6e}"))
-        else:
-            out.append((2, repr(v)))
-    return out
-
-
-def _close(a, b, rel: float) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rel: float = 1e-9) -> int:
-    """Spark result and SQL result hold the same bag of rows, doubles within ``rel``."""
-    expected_cur = con.execute(sql)
-    expected_cols = [d[0] for d in expected_cur.description]
-    expected = [tuple(_norm(v) for v in r) for r in expected_cur.fetchall()]
-    assert list(spark_df.columns) == expected_cols, (spark_df.columns, expected_cols)
-    got = [tuple(_norm(v) for v in r) for r in spark_df.collect()]
-    assert len(got) == len(expected), f"{len(got)} rows, expected {len(expected)}"
-    got.sort(key=_sort_key)
-    expected.sort(key=_sort_key)
-    for g, e in zip(got, expected):
-        assert all(_close(a, b, rel) for a, b in zip(g, e)), f"row {g} != {e}"
-    return len(got)
