@@ -543,3 +543,13 @@ CONSTANT_ANNOTS_SQL = (
     "SELECT u.study, u.annot, min(v) AS min_score, max(v) AS max_score, min(v) = max(v) AS dropped, "
     "any_value(m.m) AS m FROM u LEFT JOIN m USING (annot) GROUP BY u.study, u.annot"
 )
+
+
+def sumstats_file_log_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted text file: lines read, dropped as incomplete, dropped as repeated SNPs."""
+    return parse_sumstats(Tables(spark, root).sumstats_files())[2]
+
+
+def h2_total_delete_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per text study and block: the partitioned fit's leave-one-block-out total h2."""
+    return pt.total_deletes(_partitioned_text(Tables(spark, root)).coefs)

@@ -191,3 +191,44 @@ def test_jackknife_cov_diagonal_is_tau_se_squared(spark, sf001):
         assert math.isclose(cov[(study, a, a)], s * s, rel_tol=1e-9)
     for (study, a, b), v in cov.items():
         assert math.isclose(v, cov[(study, b, a)], rel_tol=1e-12, abs_tol=1e-30)
+
+
+def test_total_deletes_give_h2_se(spark, sf001):
+    summary = {r.study: r for r in H.h2_summary_query(spark, sf001).collect()}
+    deletes = H.h2_total_delete_query(spark, sf001).toPandas()
+    for study, g in deletes.groupby("study"):
+        assert math.isclose(jk_se(g.h2_delete.to_numpy()), summary[study].h2_se, rel_tol=1e-9)
+
+
+def test_file_log_accounts_for_every_line(spark, sf001):
+    log = H.sumstats_file_log_query(spark, sf001).toPandas()
+    kept = H.read_sumstats_files_query(spark, sf001).count()
+    assert int((log.n_read - log.n_incomplete - log.n_repeated).sum()) == kept
+
+
+def test_enrichment_matches_numpy(spark, sf001):
+    t = Tables(spark, sf001)
+    fit = H.fit_partitioned(H.assembled(t, H.text_sumstats(t)))
+    overlap = pt.annot_overlap(t.snp_annot()).toPandas()
+    o = {(r.annot_i, r.annot_j): r.n_overlap for r in overlap.itertuples()}
+    m_tot = int(overlap.n_total.iloc[0])
+    coefs = fit.coefs.toPandas()
+    got = {(r.study, r.annot): r for r in pt.overlap_enrichment(fit.coefs, fit.terms, pt.annot_overlap(t.snp_annot())).collect()}
+    for study, g in coefs.groupby("study"):
+        names = list(g[g.block < 0].sort_values("pos").annot)
+        keep_d = [d for d in names if o[(d, d)] > 0]
+
+        def props(rows):
+            h2 = dict(zip(rows.annot, rows.h2_annot))
+            total = sum(h2.values())
+            return {c: sum(o[(c, d)] / o[(d, d)] * h2[d] for d in keep_d) / total for c in names}
+
+        full = props(g[g.block < 0])
+        per_block = [props(b) for _, b in g[g.block >= 0].groupby("block")]
+        for c in names:
+            r = got[(study, c)]
+            prop_snps = o[(c, c)] / m_tot
+            assert math.isclose(r.prop_snps, prop_snps, rel_tol=1e-12)
+            assert math.isclose(r.prop_h2, full[c], rel_tol=1e-9)
+            assert math.isclose(r.enrichment, full[c] / prop_snps, rel_tol=1e-9)
+            assert math.isclose(r.prop_h2_se, jk_se([p[c] for p in per_block]), rel_tol=1e-6)
