@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from gwaspark.operators.ld_regression import BROADCAST_MAX_STUDIES, regression_weight
 from gwaspark.operators.regression_input import apply_cap, chisq_caps, jackknife_blocks
+from gwaspark.session import materialize
 from gwaspark.sources.tables import ANNOTATIONS
 
 SOLVED_SCHEMA = T.StructType(
@@ -120,7 +121,7 @@ def study_terms(capped: DataFrame) -> DataFrame:
 
 def fit_partitioned(capped: DataFrame, width: int = len(ANNOTATIONS)) -> tuple[DataFrame, DataFrame]:
     """Returns ``(solved, terms)``: ``solved`` has ``study, block, coef`` (block -1 is the full fit)."""
-    terms = study_terms(capped)
+    terms = materialize(study_terms(capped), "terms", small=True)
     n_studies = terms.count()
     side = F.broadcast(terms) if n_studies <= BROADCAST_MAX_STUDIES else terms
     joined = capped.join(side.select("study", "sm", "h0", F.size("annots").alias("n_annots")), "study", "inner")

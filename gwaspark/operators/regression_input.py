@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gwaspark.session import materialize
 from gwaspark.sources.tables import ANNOTATIONS
 
 DEFAULT_BLOCKS = 200
@@ -98,7 +99,8 @@ def assemble(
     its rows with empty arrays and is reported as not fittable downstream.
     """
     annotations = list(annotations or ANNOTATIONS)
-    rows = valid_regression_rows(merge_ld(sumstats, ld_scores, ld_weights, annotations))
+    # Stored once: the rows feed both the per-study constant check and the join back.
+    rows = materialize(valid_regression_rows(merge_ld(sumstats, ld_scores, ld_weights, annotations)), "merged")
     kept = kept_annotations(constant_annotations(rows, annot_counts, annotations))
     scores = F.array(*[F.col(a) for a in annotations])
     joined = rows.join(kept, "study", "inner")

@@ -209,7 +209,6 @@ def fit_partitioned(assembled_rows: DataFrame, chisq_max: float | None = None, n
     capped = materialize(pt.capped_rows(assembled_rows, chisq_max, n_blocks), "capped")
     solved, terms = pt.fit_partitioned(capped)
     solved = materialize(solved, "solved", small=True)
-    terms = materialize(terms, "terms", small=True)
     return PartitionedFit(capped, solved, terms, pt.coefficient_rows(solved, terms))
 
 

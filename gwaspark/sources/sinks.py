@@ -51,6 +51,10 @@ def write_tsv(df: DataFrame, out_dir: str, compression: str | None = None, singl
     writer.csv(out_dir)
 
 
+# Rows one writer task puts in a study's file before the study is split over several files.
+ROWS_PER_FILE = 20_000_000
+
+
 def write_per_study(
     df: DataFrame,
     out_dir: str,
@@ -58,17 +62,28 @@ def write_per_study(
     fmt: str = "csv",
     compression: str | None = "gzip",
     resume: bool = True,
+    rows_per_file: int | None = ROWS_PER_FILE,
 ) -> list[str]:
     """Write one folder per study; returns the studies written by this call.
 
-    Rows are clustered by study first, so each study lands in one file.
+    Rows are clustered by study, so each study lands in one file; a study with
+    more than ``rows_per_file`` rows is spread over several files (and tasks)
+    in its folder, so one very large study does not serialise the write.
     With ``resume`` the studies already committed under ``out_dir`` are skipped.
     """
     spark = df.sparkSession
     done = written_partitions(spark, out_dir, key) if resume else []
     todo = df.where(~F.col(key).isin(done)) if done else df
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = todo.repartition(key).write.mode("overwrite").partitionBy(key)
+    if rows_per_file:
+        sizes = todo.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
+        salted = todo.join(F.broadcast(sizes.select(key, parts.alias("_parts"))), key, "inner")
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in todo.columns]), F.col("_parts"))
+        clustered = salted.withColumn("_salt", salt).repartition(key, "_salt").drop("_salt", "_parts")
+    else:
+        clustered = todo.repartition(key)
+    writer = clustered.write.mode("overwrite").partitionBy(key)
     if fmt == "csv":
         writer = writer.option("header", True).option("sep", "\t")
         if compression:
