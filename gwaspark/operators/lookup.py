@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gwaspark.functions.keys import variant_key
-from gwaspark.session import materialize
+from gwaspark.session import broadcast_if_small
 
 # Largest lookup broadcast to every task (rows); about 100 bytes each.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -67,12 +67,9 @@ def multi_rsid_keys(variant_index: DataFrame) -> DataFrame:
 
 
 def sized_for_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Materialise ``lookup`` once and hint a broadcast if its counted size is within ``max_rows``.
+    """Store ``lookup`` once and hint a broadcast if its counted size is within ``max_rows``.
 
     The stored copy cuts the lineage, so the count and every later join read
     the same rows instead of rebuilding the lookup.
     """
-    stored = materialize(lookup, "lookup")
-    if stored.count() <= max_rows:
-        return F.broadcast(stored)
-    return stored
+    return broadcast_if_small(lookup, "lookup", max_rows)

@@ -74,3 +74,15 @@ def materialize(df, name: str = "stage", small: bool = False):
     path = work_dir(spark, name)
     (df.coalesce(1) if small else df).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df, name: str, max_rows: int):
+    """Store ``df`` once and hint a broadcast when its counted row count is within ``max_rows``.
+
+    Beyond the bound the stored rows are returned without a hint, so the join
+    falls back to a shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    stored = materialize(df, name)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwaspark.functions.keys import study_from_file_name
+from gwaspark.session import broadcast_if_small
 
 MISSING_TOKENS = ["NA", ""]
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 REQUIRED = ["SNP", "Z", "N"]
+MAX_BROADCAST_FILES = 1_000_000
 
 
 def _clean(line: Column) -> Column:
@@ -50,7 +52,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
         F.size("fields").alias("n_fields"),
         *[F.array_position("fields", name).cast("int").alias(f"i_{name}") for name in REQUIRED],
     )
-    return parsed.join(header, "file_name", "left")
+    # One row per file: broadcast after a size check, so lines are never shuffled to meet their header.
+    return parsed.join(broadcast_if_small(header, "headers", MAX_BROADCAST_FILES), "file_name", "left")
 
 
 def file_verdicts(split: DataFrame) -> DataFrame:
@@ -112,7 +115,10 @@ def parse_sumstats(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     split = split_lines(lines)
     verdicts = file_verdicts(split)
-    accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
+    # Accepted files all have a header, so they are bounded like the headers.
+    accepted = broadcast_if_small(
+        verdicts.where(F.col("reason").isNull()).select("file_name"), "accepted", MAX_BROADCAST_FILES
+    )
     rows = _bound_rows(split, accepted)
     complete = rows.where(F.col("SNP").isNotNull() & F.col("Z").isNotNull() & F.col("N").isNotNull())
     w = Window.partitionBy("study", "SNP").orderBy("line_no", "file_name")
