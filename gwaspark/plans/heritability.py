@@ -170,10 +170,10 @@ def estimate_h2_job(
             raise ValueError("give both prevalences or neither")
         factor = liability_factor(F.lit(float(pop_prev)), F.lit(float(samp_prev)))
         summary = summary.withColumn("h2_liab", F.col("h2") * factor).withColumn("h2_liab_se", F.col("h2_se") * factor)
-    summary.write.mode("overwrite").parquet(f"{out_dir}/summary")
-    ri.stage_counts(sumstats, scores, weights, rows).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
-    rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects")
-    file_log.write.mode("overwrite").parquet(f"{out_dir}/file_log")
+    sinks.write_once(summary, f"{out_dir}/summary")
+    sinks.write_once(ri.stage_counts(sumstats, scores, weights, rows), f"{out_dir}/stage_counts")
+    sinks.write_once(rejects, f"{out_dir}/rejects")
+    sinks.write_once(file_log, f"{out_dir}/file_log")
     return summary.sparkSession.read.parquet(f"{out_dir}/summary")
 
 
@@ -237,15 +237,15 @@ def partitioned_h2_job(
     fit = fit_partitioned(rows, chisq_max, n_blocks)
     overlap = pt.annot_overlap(scan_snp_annot(spark, snp_annot_path))
     results = fit.results(overlap)
-    sinks.write_per_study(results, f"{out_dir}/results", key="study", compression=None, resume=False)
-    fit.summary().write.mode("overwrite").parquet(f"{out_dir}/summary")
+    sinks.write_per_study(results, f"{out_dir}/results", key="study", compression=None)
+    sinks.write_once(fit.summary(), f"{out_dir}/summary")
     constants = ri.constant_annotations(ri.valid_regression_rows(ri.merge_ld(sumstats, scores, weights, list(ri.ANNOTATIONS))), counts, list(ri.ANNOTATIONS))
-    constants.where(F.col("dropped")).write.mode("overwrite").parquet(f"{out_dir}/dropped_annotations")
+    sinks.write_once(constants.where(F.col("dropped")), f"{out_dir}/dropped_annotations")
     if print_cov:
-        sinks.write_per_study(pt.jackknife_cov(fit.solved, fit.terms), f"{out_dir}/cov", key="study", compression=None, resume=False)
+        sinks.write_per_study(pt.jackknife_cov(fit.solved, fit.terms), f"{out_dir}/cov", key="study", compression=None)
     if print_delete_vals:
-        sinks.write_per_study(pt.total_deletes(fit.coefs), f"{out_dir}/delete", key="study", compression=None, resume=False)
-        sinks.write_per_study(pt.part_deletes(fit.coefs), f"{out_dir}/part_delete", key="study", compression=None, resume=False)
+        sinks.write_per_study(pt.total_deletes(fit.coefs), f"{out_dir}/delete", key="study", compression=None)
+        sinks.write_per_study(pt.part_deletes(fit.coefs), f"{out_dir}/part_delete", key="study", compression=None)
     return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(f"{out_dir}/results")
 
 

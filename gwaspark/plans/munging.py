@@ -38,16 +38,16 @@ def munge_studies_job(
     )
     munged = materialize(mg.munge(gwas, allowed), "munged")
     written = sinks.write_per_study(munged, f"{out_dir}/sumstats", compression="gzip")
-    qc.chisq_qc(munged, "study_id").write.mode("overwrite").parquet(f"{out_dir}/qc")
-    mg.stage_counts(gwas, allowed, munged).write.mode("overwrite").parquet(f"{out_dir}/stage_counts")
+    sinks.write_once(qc.chisq_qc(munged, "study_id"), f"{out_dir}/qc")
+    sinks.write_once(mg.stage_counts(gwas, allowed, munged), f"{out_dir}/stage_counts")
     return {"written": written, "qc": f"{out_dir}/qc", "stage_counts": f"{out_dir}/stage_counts"}
 
 
 def gwas_validation_job(spark: SparkSession, gwas_path: str, out_dir: str) -> dict[str, str]:
     """Split association rows into valid rows (written onward) and quarantined rows with reasons."""
     gwas = scan_gwas(spark, gwas_path)
-    mg.valid_rows(gwas).write.mode("overwrite").parquet(f"{out_dir}/valid")
-    mg.quarantined_rows(gwas).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    sinks.write_once(mg.valid_rows(gwas), f"{out_dir}/valid")
+    sinks.write_once(mg.quarantined_rows(gwas), f"{out_dir}/quarantine")
     return {"valid": f"{out_dir}/valid", "quarantine": f"{out_dir}/quarantine"}
 
 

@@ -1,10 +1,10 @@
 """Keep a munged sumstats table current as association rows keep landing.
 
 The table holds the preferred row per (study_id, SNP) with every column the
-preference order needs, partitioned by study. Merging later rows re-applies
-the same dedupe to the old and new rows of the touched studies only, so the
-table always equals munging all rows seen so far; a rerun of a merge changes
-nothing.
+preference order needs, partitioned by study (see ``operators.tables`` for the
+append-only layout). Merging later rows re-applies the same dedupe to the old
+and new rows of the touched studies only, so the table always equals munging
+all rows seen so far; a rerun of a merge changes nothing.
 """
 
 from __future__ import annotations

@@ -17,7 +17,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -58,11 +57,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/gwaspark/{name}/{uuid.uuid4().hex}"
 
 
-def set_partition_overwrite_dynamic(spark: SparkSession) -> None:
-    """Overwrite only the partitions a write touches (per-study resumable sinks)."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-
 def materialize(df, name: str = "stage", small: bool = False):
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 

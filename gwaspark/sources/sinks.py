@@ -1,14 +1,15 @@
-"""Writers: tab-separated sumstats files per study, and resumable per-study tables.
+"""Writers: tab-separated sumstats files per study, one-shot tables and versioned snapshots.
 
 Per-study sinks write ``<out>/study_id=<id>/part-*`` with Spark's partitioned
 writer, so every executor writes its own studies and nothing is collected.
-Resuming lists the study folders already present (a job commits them
-atomically) and writes only the others, with dynamic partition overwrite so a
-half-written study from a failed run is replaced, not appended to.
+Resuming lists the study folders already committed (a job commits them
+atomically) and appends only the others. No writer deletes or overwrites an
+existing path: snapshots go to fresh version folders.
 """
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +46,7 @@ def written_partitions(spark: SparkSession, out_dir: str, column: str) -> list[s
 def write_tsv(df: DataFrame, out_dir: str, compression: str | None = None, single_file: bool = True) -> None:
     """One tab-separated text file with a header row (Spark's CSV writer; no index column)."""
     writer_df = df.coalesce(1) if single_file else df
-    writer = writer_df.write.mode("overwrite").option("header", True).option("sep", "\t")
+    writer = writer_df.write.mode("errorifexists").option("header", True).option("sep", "\t")
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(out_dir)
@@ -74,7 +75,6 @@ def write_per_study(
     spark = df.sparkSession
     done = written_partitions(spark, out_dir, key) if resume else []
     todo = df.where(~F.col(key).isin(done)) if done else df
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     if rows_per_file:
         sizes = todo.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
@@ -83,7 +83,8 @@ def write_per_study(
         clustered = salted.withColumn("_salt", salt).repartition(key, "_salt").drop("_salt", "_parts")
     else:
         clustered = todo.repartition(key)
-    writer = clustered.write.mode("overwrite").partitionBy(key)
+    # Only studies without a committed folder are written, so appending never mixes runs.
+    writer = clustered.write.mode("append").partitionBy(key)
     if fmt == "csv":
         writer = writer.option("header", True).option("sep", "\t")
         if compression:
@@ -94,45 +95,70 @@ def write_per_study(
     return sorted(set(written_partitions(spark, out_dir, key)) - set(done))
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write a Parquet table unless it is already committed; returns whether it was written.
+
+    A rerun after a stop skips finished outputs; an existing folder that was
+    never committed is reported as an error rather than removed.
+    """
+    if is_committed(df.sparkSession, path):
+        return False
+    df.write.mode("errorifexists").parquet(path)
+    return True
+
+
 def read_per_study_tsv(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     """Read a per-study TSV sink back (gzip is detected from the file suffix)."""
     return spark.read.options(header=True, sep="\t").schema(schema).csv(out_dir)
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Snapshot versions (``v=<n>`` folders with a ``_SUCCESS`` marker) under ``table_dir``."""
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
+    """Committed snapshot folders ``v=<n>-<id>`` under ``table_dir`` as sorted ``(n, path)``."""
     fs, hpath = _fs_and_path(spark, table_dir)
     if not fs.exists(hpath):
         return []
-    jvm = spark.sparkContext._jvm
     out = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
+            path = f"{table_dir.rstrip('/')}/{name}"
+            if is_committed(spark, path):
+                out.append((int(name[2:].split("-")[0]), path))
     return sorted(out)
 
 
+def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as snapshot ``version`` in a fresh folder; returns its path."""
+    path = f"{table_dir.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex}"
+    df.coalesce(1).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def upsert_snapshot(updates: DataFrame, version: int, table_dir: str, keys: list[str]) -> None:
     """Write snapshot ``version``: the latest earlier snapshot with ``updates`` replacing rows by ``keys``.
 
-    Rewriting the same version is idempotent, so a micro-batch replayed after
-    a restart produces the same snapshot. Meant for small keyed tables
-    (one row per study).
+    A version already committed is left as it is, so a micro-batch replayed
+    after a restart changes nothing. Meant for small keyed tables (one row per
+    study).
     """
     spark = updates.sparkSession
-    earlier = [v for v in committed_versions(spark, table_dir) if v < version]
+    versions = committed_versions(spark, table_dir)
+    if any(v == version for v, _ in versions):
+        return
+    earlier = [p for v, p in versions if v < version]
     merged = updates
     if earlier:
-        previous = spark.read.parquet(f"{table_dir}/v={earlier[-1]}")
+        previous = spark.read.parquet(earlier[-1])
         merged = previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/v={version}")
+    write_snapshot(merged, table_dir, version)
 
 
 def read_latest_snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = committed_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no committed snapshot under {table_dir}")
-    return spark.read.parquet(f"{table_dir}/v={versions[-1]}")
+    return spark.read.parquet(versions[-1][1])

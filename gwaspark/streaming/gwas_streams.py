@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gwaspark.operators import annotate as ann
 from gwaspark.operators import qc
-from gwaspark.operators.tables import append_new_rows, read_table
+from gwaspark.operators.tables import append_new_rows, read_appended
 from gwaspark.plans import upsert
 from gwaspark.sources.sinks import read_latest_snapshot, upsert_snapshot
 from gwaspark.sources.tables import GWAS_SCHEMA
@@ -96,4 +96,4 @@ def start_annotate_stream(
 
 
 def read_annotated(spark: SparkSession, table_dir: str) -> DataFrame:
-    return ann.to_sumstats(read_table(spark, table_dir, ANNOTATED_DDL))
+    return ann.to_sumstats(read_appended(spark, table_dir, ANNOTATED_DDL))
