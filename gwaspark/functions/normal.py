@@ -158,8 +158,8 @@ def norm_ppf(p: ColumnOrName) -> Column:
 
 
 def norm_pdf(x: ColumnOrName) -> Column:
-    c = _col(x)
-    return F.exp(-(c * c) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
+    """Standard normal density; ``pow`` keeps one copy of ``x`` in the expression tree."""
+    return F.exp(-F.pow(_col(x), F.lit(2.0)) / F.lit(2.0)) / F.lit(math.sqrt(2.0 * math.pi))
 
 
 def liability_factor(pop_prev: ColumnOrName, samp_prev: ColumnOrName) -> Column:
@@ -177,4 +177,4 @@ def liability_factor(pop_prev: ColumnOrName, samp_prev: ColumnOrName) -> Column:
     k = F.when(ok, _col(pop_prev))
     p = F.when(ok, _col(samp_prev))
     density = norm_pdf(norm_ppf(F.lit(1.0) - k))
-    return (k * k * (F.lit(1.0) - k) * (F.lit(1.0) - k)) / (p * (F.lit(1.0) - p) * density * density)
+    return F.pow(k * (F.lit(1.0) - k), F.lit(2.0)) / (p * (F.lit(1.0) - p) * F.pow(density, F.lit(2.0)))

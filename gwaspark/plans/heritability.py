@@ -118,17 +118,21 @@ def estimate_h2(
     summary = out.select(
         "study", "n_snps", "h2", "h2_se", "intercept", "intercept_se", "mean_chisq", "lambda_gc", ratio.alias("ratio")
     )
-    return H2Fit(summary, deletes, w_est, design)
+    # One row per study: stored so reports joined onto it plan against stored rows, not the fit chain.
+    return H2Fit(materialize(summary, "h2_summary", small=True), deletes, w_est, design)
 
 
 def with_liability(summary: DataFrame, traits: DataFrame, key: str = "study") -> DataFrame:
     """Liability-scale h2 for case-control studies with both prevalences in (0, 1)."""
     tr = traits.select(F.col("study_id").alias(key), "trait_type", "pop_prev", "samp_prev")
     case_control = F.col("trait_type") == F.lit("case_control")
-    joined = summary.join(tr, key, "left").withColumn(
-        "factor",
-        liability_factor(F.when(case_control, F.col("pop_prev")), F.when(case_control, F.col("samp_prev"))),
+    # The masked prevalences are staged as columns so the quantile expression refers to attributes.
+    staged = summary.join(tr, key, "left").select(
+        "*",
+        F.when(case_control, F.col("pop_prev")).alias("_k"),
+        F.when(case_control, F.col("samp_prev")).alias("_p"),
     )
+    joined = staged.withColumn("factor", liability_factor(F.col("_k"), F.col("_p"))).drop("_k", "_p")
     return joined.select(
         key,
         "h2",
