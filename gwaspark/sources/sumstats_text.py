@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwaspark.functions.keys import study_from_file_name
-from gwaspark.session import broadcast_if_small
+from gwaspark.session import materialize
 
 MISSING_TOKENS = ["NA", ""]
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -42,8 +42,11 @@ def _bad_number(value: Column) -> Column:
     return ~_missing(value) & ~value.rlike(NUMBER_PATTERN)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Each line with its fields and its file's header positions of SNP, Z and N."""
+def split_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """Each line with its fields and its file's header positions of SNP, Z and N.
+
+    Also returns whether the per-file header table was small enough to broadcast.
+    """
     parsed = lines.select(
         "file_name", "line_no", F.split(_clean(F.col("line")), "\t", -1).alias("fields")
     )
@@ -53,7 +56,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
         *[F.array_position("fields", name).cast("int").alias(f"i_{name}") for name in REQUIRED],
     )
     # One row per file: broadcast after a size check, so lines are never shuffled to meet their header.
-    return parsed.join(broadcast_if_small(header, "headers", MAX_BROADCAST_FILES), "file_name", "left")
+    stored = materialize(header, "headers")
+    small = stored.count() <= MAX_BROADCAST_FILES
+    return parsed.join(F.broadcast(stored) if small else stored, "file_name", "left"), small
 
 
 def file_verdicts(split: DataFrame) -> DataFrame:
@@ -81,7 +86,7 @@ def file_verdicts(split: DataFrame) -> DataFrame:
 
 
 def sumstats_file_rejects(lines: DataFrame) -> DataFrame:
-    return file_verdicts(split_lines(lines)).where(F.col("reason").isNotNull())
+    return file_verdicts(split_lines(lines)[0]).where(F.col("reason").isNotNull())
 
 
 def _bound_rows(split: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -113,12 +118,11 @@ def parse_sumstats(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     ``file_log``: per accepted file, lines read, dropped as incomplete and
     dropped as repeated SNPs.
     """
-    split = split_lines(lines)
+    split, small = split_lines(lines)
     verdicts = file_verdicts(split)
-    # Accepted files all have a header, so they are bounded like the headers.
-    accepted = broadcast_if_small(
-        verdicts.where(F.col("reason").isNull()).select("file_name"), "accepted", MAX_BROADCAST_FILES
-    )
+    # Accepted files all have a header, so the header count bounds them too.
+    accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
+    accepted = F.broadcast(accepted) if small else accepted
     rows = _bound_rows(split, accepted)
     complete = rows.where(F.col("SNP").isNotNull() & F.col("Z").isNotNull() & F.col("N").isNotNull())
     w = Window.partitionBy("study", "SNP").orderBy("line_no", "file_name")
