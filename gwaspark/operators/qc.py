@@ -1,17 +1,17 @@
 """Inflation QC and row-level statistics per study.
 
 Chi-square summaries run as one partial aggregation per study. The exact
-median (genomic-control lambda) is Spark's exact percentile; its per-study
-state is bounded because munged and regression rows are one per (study, SNP)
-and SNPs come from a fixed allow-list or LD panel. ``lambda_gc_approx`` uses
-a mergeable quantile sketch for batches where even that is too much.
+median behind the genomic-control lambda never holds a study's values in one
+buffer: a mergeable quantile sketch brackets the median, only the rows inside
+the bracket are ranked, and the middle ranks are read off exactly (see
+``grouped_median``). ``lambda_gc_approx`` stops at the sketch.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwaspark.functions.normal import CHISQ1_MEDIAN, is_valid_p, p_to_z
@@ -20,25 +20,72 @@ LOW_MEAN_CHISQ = 1.02
 APPROX_ACCURACY = 10_000
 
 
-def chisq_aggregates(chisq: Column, with_median: bool = True) -> list[Column]:
-    aggs = [
+def grouped_median(rows: DataFrame, key: str, value: str, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per ``key`` (mean of the two middle values for an even count).
+
+    Pass 1 keeps per group a count and a quantile sketch of bounded size; its
+    quantiles at ``0.5 -+ 3 / accuracy`` bracket the middle ranks, since the
+    sketch's rank error is at most ``n / accuracy``. Pass 2 counts the values
+    below the bracket and ranks only the values inside it (a few multiples of
+    ``n / accuracy`` per group), then reads the middle ranks. A group whose
+    bracket does not hold both middle ranks falls back to an exact percentile.
+    """
+    v = F.col(value)
+    eps = 3.0 / accuracy
+    present = rows.where(v.isNotNull()).select(key, v.alias("_v"))
+    stats = present.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_q"),
+    ).select(key, "_n", F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
+    # One row per group.
+    joined = present.join(F.broadcast(stats), key, "inner")
+    below = joined.groupBy(key).agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_inside"),
+    )
+    middle = joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = middle.select(key, "_v", F.row_number().over(Window.partitionBy(key).orderBy("_v")).alias("_r"))
+    k1 = F.floor((F.col("_n") + F.lit(1)) / F.lit(2))
+    k2 = F.floor(F.col("_n") / F.lit(2)) + F.lit(1)
+    checked = stats.join(below, key, "inner").select(
+        key,
+        (k1 - F.col("_below")).alias("_p1"),
+        (k2 - F.col("_below")).alias("_p2"),
+        ((F.col("_below") < k1) & (F.col("_below") + F.col("_inside") >= k2)).alias("_ok"),
+    )
+    picked = (
+        ranked.join(F.broadcast(checked.where("_ok")), key, "inner")
+        .where((F.col("_r") == F.col("_p1")) | (F.col("_r") == F.col("_p2")))
+        .groupBy(key)
+        .agg(F.avg("_v").alias("median"))
+    )
+    failed = checked.where(~F.col("_ok")).select(key)
+    exact = present.join(F.broadcast(failed), key, "left_semi").groupBy(key).agg(F.median("_v").alias("median"))
+    return picked.unionByName(exact)
+
+
+def chisq_aggregates(chisq: Column) -> list[Column]:
+    return [
         F.count(chisq).alias("n_snps"),
         F.avg(chisq).alias("mean_chisq"),
+        F.max(chisq).alias("max_chisq"),
     ]
-    if with_median:
-        aggs.append((F.median(chisq) / F.lit(CHISQ1_MEDIAN)).alias("lambda_gc"))
-    aggs.append(F.max(chisq).alias("max_chisq"))
-    return aggs
 
 
 def chisq_qc(rows: DataFrame, key: str, z: str = "Z") -> DataFrame:
     """Per ``key``: SNP count, mean chi-square, lambda GC, max chi-square and the low-signal flag."""
-    chisq = F.col(z) * F.col(z)
-    return (
-        rows.where(F.col(z).isNotNull())
-        .groupBy(key)
-        .agg(*chisq_aggregates(chisq))
-        .withColumn("low_mean", F.col("mean_chisq") < F.lit(LOW_MEAN_CHISQ))
+    chisq_rows = rows.where(F.col(z).isNotNull()).select(key, (F.col(z) * F.col(z)).alias("_chisq"))
+    stats = chisq_rows.groupBy(key).agg(*chisq_aggregates(F.col("_chisq")))
+    lam = grouped_median(chisq_rows, key, "_chisq").select(
+        key, (F.col("median") / F.lit(CHISQ1_MEDIAN)).alias("lambda_gc")
+    )
+    return stats.join(lam, key, "left").select(
+        key,
+        "n_snps",
+        "mean_chisq",
+        "lambda_gc",
+        "max_chisq",
+        (F.col("mean_chisq") < F.lit(LOW_MEAN_CHISQ)).alias("low_mean"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from gwaspark.functions.keys import allele_pair_key, study_from_file_name, study
 from gwaspark.functions.normal import p_to_z, signed_z
 from gwaspark.operators import manifest as mf
 from gwaspark.operators import regression_input as ri
+from gwaspark.operators.qc import grouped_median
 from gwaspark.plans.heritability import estimate_h2
 from gwaspark.sources.sumstats_text import parse_sumstats
 
@@ -139,3 +141,22 @@ def test_constant_score_is_dropped_with_its_m(spark):
     assert got == {"base": (False, 15.0), "coding": (True, 3.0)}
     kept = ri.kept_annotations(ri.constant_annotations(rows, counts, ["base", "coding"])).collect()[0]
     assert kept.annots == ["base"] and kept.m == [15.0]
+
+
+def test_grouped_median_is_exact_with_a_coarse_sketch(spark):
+    # Made-up groups: large and small, even and odd counts, heavy ties, a single row.
+    rng = np.random.default_rng(7)
+    groups = {
+        "big_even": rng.chisquare(1, 6000),
+        "big_odd": rng.chisquare(1, 5001),
+        "ties": np.repeat([0.5, 1.5, 2.5], [1000, 1001, 999]),
+        "two": np.array([3.0, 1.0]),
+        "one": np.array([4.2]),
+    }
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    for accuracy in (50, 10_000):
+        got = {r.g: r.median for r in grouped_median(df, "g", "v", accuracy).collect()}
+        assert set(got) == set(groups)
+        for g, vals in groups.items():
+            assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12), (accuracy, g)
