@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwaspark.functions.normal import CHISQ1_MEDIAN, is_valid_p, p_to_z
+from gwaspark.session import materialize
 
 LOW_MEAN_CHISQ = 1.02
 APPROX_ACCURACY = 10_000
@@ -74,7 +75,10 @@ def chisq_aggregates(chisq: Column) -> list[Column]:
 
 def chisq_qc(rows: DataFrame, key: str, z: str = "Z") -> DataFrame:
     """Per ``key``: SNP count, mean chi-square, lambda GC, max chi-square and the low-signal flag."""
-    chisq_rows = rows.where(F.col(z).isNotNull()).select(key, (F.col(z) * F.col(z)).alias("_chisq"))
+    # Stored once: the summary and the median's passes all read these rows.
+    chisq_rows = materialize(
+        rows.where(F.col(z).isNotNull()).select(key, (F.col(z) * F.col(z)).alias("_chisq")), "chisq"
+    )
     stats = chisq_rows.groupBy(key).agg(*chisq_aggregates(F.col("_chisq")))
     lam = grouped_median(chisq_rows, key, "_chisq").select(
         key, (F.col("median") / F.lit(CHISQ1_MEDIAN)).alias("lambda_gc")
