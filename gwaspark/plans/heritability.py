@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from gwaspark.functions.normal import liability_factor
 from gwaspark.operators import ld_regression as lr
+from gwaspark.operators import lookup as lk
+from gwaspark.operators import munge as mg
 from gwaspark.operators import partitioned as pt
 from gwaspark.operators import qc
 from gwaspark.operators import regression_input as ri
@@ -24,10 +26,13 @@ from gwaspark.sources.sumstats_text import parse_sumstats
 from gwaspark.sources.tables import (
     Tables,
     scan_annot_counts,
+    scan_gwas,
     scan_ld_scores,
     scan_ld_weights,
     scan_snp_annot,
+    scan_snp_list,
     scan_sumstats_files,
+    scan_variant_index,
 )
 
 SINGLE = ["base"]
@@ -556,3 +561,63 @@ def sumstats_file_log_query(spark: SparkSession, root: str) -> DataFrame:
 def h2_total_delete_query(spark: SparkSession, root: str) -> DataFrame:
     """Per text study and block: the partitioned fit's leave-one-block-out total h2."""
     return pt.total_deletes(_partitioned_text(Tables(spark, root)).coefs)
+
+
+# End-to-end jobs from association rows.
+
+
+def _association_tables(spark: SparkSession, gwas_path: str, index_path: str, snp_list_path: str):
+    gwas = scan_gwas(spark, gwas_path)
+    allowed = lk.sized_for_broadcast(
+        lk.allowlisted_lookup(scan_variant_index(spark, index_path), scan_snp_list(spark, snp_list_path))
+    )
+    return gwas, allowed
+
+
+def gwas_to_h2_job(
+    spark: SparkSession, gwas_path: str, index_path: str, snp_list_path: str, ld_scores_path: str,
+    ld_weights_path: str, annot_counts_path: str, out_dir: str,
+) -> DataFrame:
+    """Munge every study, write its sumstats and QC, then fit two-step h2 and write one row per study."""
+    gwas, allowed = _association_tables(spark, gwas_path, index_path, snp_list_path)
+    munged_rows = materialize(mg.munge(gwas, allowed), "munged")
+    sinks.write_per_study(munged_rows, f"{out_dir}/sumstats", compression="gzip")
+    sinks.write_once(qc.chisq_qc(munged_rows, "study_id"), f"{out_dir}/qc")
+    sumstats = munged_rows.select(F.col("study_id").alias("study"), "SNP", "Z", "N")
+    counts = scan_annot_counts(spark, annot_counts_path)
+    rows = ri.assemble(sumstats, scan_ld_scores(spark, ld_scores_path), scan_ld_weights(spark, ld_weights_path), counts, SINGLE)
+    sinks.write_once(estimate_h2(rows).summary, f"{out_dir}/summary")
+    return spark.read.parquet(f"{out_dir}/summary")
+
+
+def gwas_to_enrichment_job(
+    spark: SparkSession, gwas_path: str, index_path: str, snp_list_path: str, ld_scores_path: str,
+    ld_weights_path: str, annot_counts_path: str, snp_annot_path: str, out_dir: str,
+) -> DataFrame:
+    """Munge every study, write its sumstats, then partition h2 and write one results file per study."""
+    gwas, allowed = _association_tables(spark, gwas_path, index_path, snp_list_path)
+    munged_rows = materialize(mg.munge(gwas, allowed), "munged")
+    sinks.write_per_study(munged_rows, f"{out_dir}/sumstats", compression="gzip")
+    sumstats = munged_rows.select(F.col("study_id").alias("study"), "SNP", "Z", "N")
+    rows = ri.assemble(
+        sumstats, scan_ld_scores(spark, ld_scores_path), scan_ld_weights(spark, ld_weights_path),
+        scan_annot_counts(spark, annot_counts_path),
+    )
+    results = fit_partitioned(rows).results(pt.annot_overlap(scan_snp_annot(spark, snp_annot_path)))
+    sinks.write_per_study(results, f"{out_dir}/results", key="study", compression=None)
+    return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(f"{out_dir}/results")
+
+
+def study_h2_report_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the per-study munging QC, h2 and liability report as a table."""
+    sinks.write_once(study_h2_report_query(spark, root), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def study_status(assembled_rows: DataFrame) -> DataFrame:
+    """Per study: annotations kept after the constant check, and whether a fit is possible."""
+    return (
+        assembled_rows.groupBy("study")
+        .agg(F.max(F.size("annots")).alias("n_annots"), F.count(F.lit(1)).alias("n_snps"))
+        .withColumn("fittable", (F.col("n_annots") > 0) & (F.col("n_snps") > 1))
+    )

@@ -224,3 +224,9 @@ LATE_ROWS_PER_STUDY_SQL = (
     "count(*) FILTER (WHERE g.loaded_at > f.first_loaded + INTERVAL 24 HOUR) AS n_late "
     "FROM gwas_assoc g JOIN f USING (study_id) GROUP BY g.study_id, f.first_loaded, f.last_loaded"
 )
+
+
+def study_qc_report_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Write the per-study batch QC report (rows read, matched, kept, inflation) as a table."""
+    sinks.write_once(study_qc_rows(Tables(spark, root)), out_dir)
+    return spark.read.parquet(out_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import math
 import os
 import tempfile
 
@@ -136,3 +137,40 @@ def test_partitioned_job_writes_results_and_jackknife_files(spark, sf001, out_di
         assert os.path.isdir(os.path.join(out, part)), part
     dropped = spark.read.parquet(os.path.join(out, "dropped_annotations"))
     assert {r.annot for r in dropped.collect()} == {"tfbs"}
+
+
+def test_validation_job_splits_rows(spark, sf001, out_dir):
+    res = M.gwas_validation_job(spark, table(sf001, "gwas_assoc"), os.path.join(out_dir, "v"))
+    n = spark.read.parquet(table(sf001, "gwas_assoc")).count()
+    valid = spark.read.parquet(res["valid"]).count()
+    bad = spark.read.parquet(res["quarantine"]).count()
+    assert valid + bad == n and bad == M.gwas_row_validation_query(spark, sf001).count()
+
+
+def test_keyed_lookup_table_and_reports(spark, sf001, out_dir):
+    back = A.write_keyed_lookup(spark, table(sf001, "variant_lookup"), os.path.join(out_dir, "lookup"))
+    assert rows(back) == rows(A.variant_key_table_query(spark, sf001))
+    qc = M.study_qc_report_job(spark, sf001, os.path.join(out_dir, "qc"))
+    assert rows(qc.select(*M.study_qc_report_query(spark, sf001).columns)) == rows(M.study_qc_report_query(spark, sf001))
+    rep = H.study_h2_report_job(spark, sf001, os.path.join(out_dir, "report"))
+    assert rep.count() == H.study_h2_report_query(spark, sf001).count()
+
+
+def test_gwas_end_to_end_jobs(spark, sf001, out_dir):
+    args = [table(sf001, n) for n in ["gwas_assoc", "variant_lookup", "hm3_snps", "ld_scores", "ld_weights", "annot_counts"]]
+    summary = {r.study: r for r in H.gwas_to_h2_job(spark, *args, os.path.join(out_dir, "e2e")).collect()}
+    expected = {r.study: r for r in H.gwas_to_h2_query(spark, sf001).collect()}
+    assert set(summary) == set(expected)
+    for s, r in summary.items():
+        for k in ["n_snps", "h2", "h2_se", "intercept", "intercept_se", "mean_chisq", "lambda_gc"]:
+            a, b = getattr(r, k), getattr(expected[s], k)
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-9), (s, k, a, b)
+    assert os.path.isdir(os.path.join(out_dir, "e2e", "sumstats")) and os.path.isdir(os.path.join(out_dir, "e2e", "qc"))
+    res = H.gwas_to_enrichment_job(spark, *args, table(sf001, "snp_annot"), os.path.join(out_dir, "enrich"))
+    assert res.count() == H.gwas_to_enrichment_query(spark, sf001).count()
+
+
+def test_study_status_marks_fittable(spark, sf001):
+    t = Tables(spark, sf001)
+    status = H.study_status(H.assembled(t, H.text_sumstats(t))).collect()
+    assert status and all(r.fittable and r.n_annots == 5 for r in status)
