@@ -109,28 +109,32 @@ def finite_z_qc(sumstats: DataFrame, key: str = "study") -> DataFrame:
 
 
 def repeat_row_counts(gwas: DataFrame) -> DataFrame:
-    """Per study: rows, distinct rows, exact repeats, and variants reported more than once."""
-    cols = gwas.columns
-    distinct_rows = gwas.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_study = distinct_rows.groupBy("study_id").agg(
-        F.sum("_n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
+    """Per study: rows, distinct rows, exact repeats, and variants reported more than once.
+
+    One chain over a single shuffle: rows are clustered by (study, chrom, pos),
+    collapsed to exact rows with their counts, then to variants (upper-cased
+    alleles), then to studies. Every grouping contains the clustering keys, so
+    only the final per-study step shuffles again, on already-reduced rows.
+    """
+    clustered = gwas.repartition("study_id", "chrom", "pos")
+    exact = clustered.groupBy(*gwas.columns).agg(F.count(F.lit(1)).alias("_n"))
+    variants = exact.groupBy(
+        "study_id", "chrom", "pos", F.upper("ref").alias("_uref"), F.upper("alt").alias("_ualt")
+    ).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    named = (
+        F.col("chrom").isNotNull() & F.col("pos").isNotNull() & F.col("_uref").isNotNull() & F.col("_ualt").isNotNull()
     )
-    variant = [F.col("chrom"), F.col("pos"), F.upper("ref").alias("uref"), F.upper("alt").alias("ualt")]
-    repeated = (
-        gwas.where(F.col("chrom").isNotNull() & F.col("pos").isNotNull() & F.col("ref").isNotNull() & F.col("alt").isNotNull())
-        .groupBy("study_id", *variant)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .groupBy("study_id")
-        .agg(F.count(F.lit(1)).alias("n_repeated_variants"))
+    per_study = variants.groupBy("study_id").agg(
+        F.sum("_rows").cast("bigint").alias("n_rows"),
+        F.sum("_distinct").cast("bigint").alias("n_distinct_rows"),
+        F.count_if(named & (F.col("_rows") > 1)).alias("n_repeated_variants"),
     )
-    out = per_study.join(repeated, "study_id", "left")
-    return out.select(
+    return per_study.select(
         "study_id",
         "n_rows",
         "n_distinct_rows",
         (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_exact_repeats"),
-        F.coalesce("n_repeated_variants", F.lit(0).cast("bigint")).alias("n_repeated_variants"),
+        "n_repeated_variants",
     )
 
 
