@@ -621,3 +621,9 @@ def study_status(assembled_rows: DataFrame) -> DataFrame:
         .agg(F.max(F.size("annots")).alias("n_annots"), F.count(F.lit(1)).alias("n_snps"))
         .withColumn("fittable", (F.col("n_annots") > 0) & (F.col("n_snps") > 1))
     )
+
+
+def study_fit_status_query(spark: SparkSession, root: str) -> DataFrame:
+    """Per text study: annotations left after the constant check, regression SNPs, and whether it can be fitted."""
+    t = Tables(spark, root)
+    return study_status(assembled(t, text_sumstats(t)))
