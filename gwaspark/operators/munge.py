@@ -3,8 +3,8 @@
 The rsID dedupe keeps the first row in a fixed preference order: ``N``
 descending, then ``A1, A2, EAF, SE, N_CASES, B, P`` ascending, nulls last. P
 comes last because preferring small P-values would inflate chi-square.
-The order is defined once and used both as a window ordering (batch) and as
-a comparable struct (streaming state and upserts).
+The order is defined once; batch munging, table merges and the munge stream
+all apply it through the same window dedupe.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ PREFERENCE = [
     ("B", False),
     ("P", False),
 ]
-MUNGED_COLUMNS = ["study_id", "SNP", "Z", "N", "A1", "A2"]
 KEY = ["study_id", "SNP"]
 
 
@@ -34,20 +33,6 @@ def preference_order() -> list[Column]:
     return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in PREFERENCE]
 
 
-def preference_struct() -> Column:
-    """A struct whose natural ordering is the preference order (smallest is preferred).
-
-    Each field becomes ``(is_null, value)`` so nulls sort last; N is negated
-    so larger N sorts first (N is positive after the validity filter).
-    """
-    parts = []
-    for c, desc in PREFERENCE:
-        value = -F.col(c) if desc else F.col(c)
-        parts.append(F.col(c).isNull().alias(f"{c}_null"))
-        parts.append(value.alias(f"{c}_key"))
-    return F.struct(*parts)
-
-
 def valid_filter() -> Column:
     return is_valid_p("P") & F.col("N").isNotNull() & (F.col("N") > F.lit(0))
 

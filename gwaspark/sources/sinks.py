@@ -111,11 +111,6 @@ def write_once(df: DataFrame, path: str) -> bool:
     return True
 
 
-def read_per_study_tsv(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Read a per-study TSV sink back (gzip is detected from the file suffix)."""
-    return spark.read.options(header=True, sep="\t").schema(schema).csv(out_dir)
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """Committed snapshot folders ``v=<n>-<id>`` under ``table_dir`` as sorted ``(n, path)``."""
     fs, hpath = _fs_and_path(spark, table_dir)

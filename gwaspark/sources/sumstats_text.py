@@ -147,10 +147,6 @@ def parse_sumstats(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sumstats, verdicts.where(F.col("reason").isNotNull()), log
 
 
-def read_sumstats(lines: DataFrame) -> DataFrame:
-    return parse_sumstats(lines)[0]
-
-
 def read_sumstats_text(spark, path: str) -> DataFrame:
     """Lines of plain or compressed text sumstats files under ``path``, as ``(file_name, line_no, line)``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import math
 
 import numpy as np
@@ -14,7 +15,7 @@ from gwaspark.operators import manifest as mf
 from gwaspark.operators import regression_input as ri
 from gwaspark.operators.qc import grouped_median
 from gwaspark.plans.heritability import estimate_h2
-from gwaspark.sources.sumstats_text import parse_sumstats
+from gwaspark.sources.sumstats_text import parse_sumstats, read_sumstats_text
 
 
 def test_allele_pair_key(spark):
@@ -160,3 +161,15 @@ def test_grouped_median_is_exact_with_a_coarse_sketch(spark):
         assert set(got) == set(groups)
         for g, vals in groups.items():
             assert math.isclose(got[g], float(np.median(vals)), rel_tol=1e-12), (accuracy, g)
+
+
+def test_text_files_plain_and_gzip_parse_in_line_order(spark, tmp_path):
+    # Made-up sumstats files: one plain with a repeated SNP, one gzipped with another column order.
+    (tmp_path / "s1.sumstats").write_text("SNP\tZ\tN\nrs1\t1.5\t100\nrs2\tNA\t100\nrs1\t9.0\t100\n")
+    with gzip.open(tmp_path / "s2.sumstats.gz", "wt") as fh:
+        fh.write("SNP\tN\tZ\r\nrs3\t50\t-2.0\r\n")
+    lines = read_sumstats_text(spark, str(tmp_path))
+    assert lines.where("line_no = 0").count() == 2
+    sumstats, rejects, _ = parse_sumstats(lines)
+    assert sorted(tuple(r) for r in sumstats.collect()) == [("s1", "rs1", 1.5, 100.0), ("s2", "rs3", -2.0, 50.0)]
+    assert rejects.count() == 0
