@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gwaspark.operators import annotate as ann
 from gwaspark.operators import qc
 from gwaspark.operators.tables import append_new_rows, read_appended
+from gwaspark.plans import sql_fragments as sq
 from gwaspark.plans import upsert
 from gwaspark.sources.sinks import read_latest_snapshot, upsert_snapshot
 from gwaspark.sources.tables import GWAS_SCHEMA
@@ -97,3 +98,13 @@ def start_annotate_stream(
 
 def read_annotated(spark: SparkSession, table_dir: str) -> DataFrame:
     return ann.to_sumstats(read_appended(spark, table_dir, ANNOTATED_DDL))
+
+
+# Reference SQL (DuckDB, views named like the tables) for the streams' final state after all rows.
+
+MEAN_CHISQ_STREAM_SQL = (
+    "SELECT study_id, count(*) AS n_rows, avg(z * z) AS mean_chisq, max(z * z) AS max_chisq FROM (SELECT study_id, "
+    + sq.p_to_z("pval") + " AS z FROM gwas_assoc WHERE " + sq.valid_p("pval") + ") GROUP BY study_id"
+)
+
+ANNOTATE_STREAM_SQL = "WITH " + sq.ANNOTATED_CTE + " SELECT * FROM annotated"
