@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import topk_search, url_reputation
+from gwaspark.llm import bpe, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -26,3 +28,20 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest other vectors, by inner product, of every fiftieth vector."""
     vectors = topk_search.integer_vectors(_table(spark, root, "embeddings"), "vec_id", "embedding")
     return topk_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def vocabulary_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts and digests of every document's token ids and of the text they decode to."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    encoded = bpe.encode(documents, vocabulary_file()).drop("text")
+    decoded = bpe.decode(encoded, vocabulary_file())
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
