@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, topk_search, url_reputation
+from gwaspark.llm import bpe, near_duplicates, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -45,3 +45,8 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree by at least 85 percent."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
