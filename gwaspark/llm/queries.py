@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, near_duplicates, topk_search, url_reputation
+from gwaspark.llm import bpe, decontamination, near_duplicates, quality, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -50,3 +50,17 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by at least 85 percent."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), words=3, percent=85)
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from two thirds of the labelled ones."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = quality.train_on_labels(documents, _table(spark, root, "labels").where(~held_out))
+    scored = quality.score(documents, weights).withColumn("held_out", held_out)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how much of it they hold."""
+    return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))

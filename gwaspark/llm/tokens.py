@@ -13,6 +13,8 @@ import numpy as np
 BASE = 0x9E3779B97F4A7C15
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII characters other than letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -45,12 +47,14 @@ class Sums:
         return mix((self.total[end] - self.total[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words between ASCII white space, and each text's first word.
+def words(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words between separators (ASCII white space), and each text's first word.
 
     The last result has one more entry than there are texts.
     """
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
