@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, decontamination, near_duplicates, quality, topk_search, url_reputation
+from gwaspark.llm import bpe, decontamination, near_duplicates, personal_data, quality, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -64,3 +64,17 @@ def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain a benchmark item, with the item and how much of it they hold."""
     return decontamination.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, the spans, and a digest of those from patterns."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find(documents, personal_data.train(documents))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    return found.select(
+        "doc_id",
+        *(count(kind) for kind in personal_data.KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["by_pattern"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
