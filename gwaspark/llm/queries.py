@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, decontamination, near_duplicates, personal_data, quality, topk_search, url_reputation
+from gwaspark.llm import bpe, decontamination, main_text, near_duplicates, personal_data, quality, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -78,3 +78,10 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["by_pattern"])), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _table(spark, root, "pages").select("page_id", "url", "html")
+    extracted = main_text.extract(pages, "html", "text")
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
