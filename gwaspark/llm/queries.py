@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, decontamination, main_text, near_duplicates, personal_data, quality, topk_search, url_reputation
+from gwaspark.llm import bpe, decontamination, main_text, near_duplicates, personal_data, quality, repeats, topk_search, url_reputation
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
@@ -85,3 +85,15 @@ def extract_main_text(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages").select("page_id", "url", "html")
     extracted = main_text.extract(pages, "html", "text")
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def remove_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document each byte of a 100-byte string that also starts earlier."""
+    removed = repeats.remove_repeats(_table(spark, root, "documents"), repeats.byte_tokens, 100)
+    return removed.select("doc_id", F.col("n_tokens").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Remove from every document each word of a 20-word passage that also starts earlier."""
+    removed = repeats.remove_repeats(_table(spark, root, "documents"), repeats.word_tokens, 20, b" ")
+    return removed.select("doc_id", F.col("n_tokens").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
