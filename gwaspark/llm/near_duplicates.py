@@ -3,15 +3,15 @@
 1. Texts with the same shingle set are one node, named by their smallest id.
 2. Each node gets a MinHash signature, cut into several keys. A tree is the order of all
    nodes by one key; nodes that share a long prefix of it form a region.
-3. In some trees, neighbours in the order are compared. Their links already join most
-   of each group.
+3. Neighbours in the order are compared, first in some trees, then in all trees where
+   neighbours are in different groups. Their links already join most of each group.
 4. What may still be linked are nodes of one region that are in different groups. Each
-   node outside its region's main group is compared with all members of the region's
-   other groups. Regions with very many groups are cut at a deeper prefix first.
+   node outside its region's main group is compared with the region's other nodes.
+   Regions with very many groups are cut at a deeper prefix first.
 
 A pair at the threshold shares a region of depth 4 in at least one of 16 trees with
-probability 0.99999. Members of large groups are dealt over blocks, so no task holds a
-whole group, and comparisons return one link per node and group, never all pairs.
+probability 0.99999. Nodes are dealt over blocks of bounded size, so no task holds a whole
+region, and comparisons return one link per node and group, never all pairs.
 
 Edge cases: a text that is null or has no words is a group of its own with an empty set.
 A text with fewer words than a shingle has its whole sequence as one shingle. Rows that
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,11 @@ from gwaspark.session import materialize
 
 TREES, KEY, DEPTH = 16, 8, 4
 NEIGHBOUR_TREES = 4
-BLOCK = 128
+BLOCK = 1024
 REQUESTS = 2000
-CROWD = 500
+CROWD = 5000
+#: Signatures that agree less than the threshold minus this, 4.4 deviations, aren't confirmed.
+MARGIN = 0.14
 
 
 def _signer(words: int):
@@ -63,34 +66,49 @@ def _signer(words: int):
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of successive rows of one region; the first and last row of a partition with b null."""
-    last, names = None, ["region", "key", "a", "b"]
+    last, names = None, ["region", "key", "a", "group_a", "b", "group_b"]
+    none = [pa.nulls(1, pa.int64())] * 2
     for batch in batches:
         if not batch.num_rows:
             continue
         if last is None:
-            yield pa.RecordBatch.from_arrays([*batch.slice(0, 1).columns, pa.nulls(1, pa.int64())], names=names)
+            yield pa.RecordBatch.from_arrays([*batch.slice(0, 1).columns, *none], names=names)
             table = batch
         else:
             table = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
         region = table.column("region").to_numpy()
-        same = pa.array(region[1:] == region[:-1])
-        pairs = [c.slice(0, len(region) - 1) for c in table.columns] + [table.column("node").slice(1)]
+        group = table.column("component").to_numpy()
+        same = pa.array((region[1:] == region[:-1]) & (group[1:] != group[:-1]))
+        pairs = [c.slice(0, len(region) - 1) for c in table.columns] + [table.column(c).slice(1) for c in ("node", "component")]
         yield pa.RecordBatch.from_arrays(pairs, names=names).filter(same)
         last = table.slice(len(region) - 1)
     if last is not None:
-        yield pa.RecordBatch.from_arrays([*last.columns, pa.nulls(1, pa.int64())], names=names)
+        yield pa.RecordBatch.from_arrays([*last.columns, *none], names=names)
 
 
 def _ordered_pairs(mates: DataFrame) -> DataFrame:
-    """Neighbours ``a`` < ``b`` in the sorted order of each tree."""
-    rows = mates.select("region", "key", "node").repartitionByRange("region", "key", "node")
-    found = rows.sortWithinPartitions("region", "key", "node").mapInArrow(_neighbours, "region long, key binary, a long, b long")
-    found = materialize(found, "neighbours")
+    """Neighbours ``a`` < ``b`` in the sorted order of each tree that are in different groups."""
+    rows = mates.select("region", "key", "node", "component").repartitionByRange("region", "key", "node")
+    schema = "region long, key binary, a long, group_a long, b long, group_b long"
+    found = materialize(rows.sortWithinPartitions("region", "key", "node").mapInArrow(_neighbours, schema), "neighbours")
     # Where a region goes on in the next partition, its neighbours are the partitions' outer rows.
     edge = Window.partitionBy("region").orderBy("key", "a")
-    outer = found.where("b is null").distinct().select("a", F.lead("a").over(edge).alias("b"))
-    pairs = found.where("b is not null").select("a", "b").unionAll(outer.where("b is not null"))
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    outer = found.where("b is null").distinct()
+    outer = outer.withColumns({"b": F.lead("a").over(edge), "group_b": F.lead("group_a").over(edge)})
+    pairs = found.unionAll(outer).where("b is not null and group_a <> group_b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _plausible(percent: int):
+    """Pairs whose signatures agree about as often as those of linked sets."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (text_buffers(batch.column(c))[0].reshape(-1, TREES * KEY, 4) for c in ("left", "right"))
+            agree = (left == right).all(axis=2).mean(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(agree >= percent / 100 - MARGIN))
+
+    return compare
 
 
 def _linked(common: np.ndarray | int, left: np.ndarray | int, right: np.ndarray | int, percent: int):
@@ -141,72 +159,72 @@ def _regions(trees: DataFrame, depth: int) -> DataFrame:
     return rows.join(shared.select("region"), "region")
 
 
-def _questions(mates: DataFrame) -> DataFrame:
-    """Which node has still to be compared with which other group: ``node``, ``component``, ``other``."""
+def _asking(mates: DataFrame) -> DataFrame:
+    """Which node has still to be compared with which block: ``node``, ``component``, ``block``."""
     asked = []
     rest = mates
     for depth in range(DEPTH, KEY + 1):
         if depth > DEPTH:
             rest = rest.withColumn("region", F.xxhash64("tree", F.substring("key", 1, 4 * depth)))
-        groups = rest.groupBy("region", "component").agg(F.count("*").alias("n"))
-        regions = groups.groupBy("region").agg(F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main"))
+        sizes = rest.groupBy("region", "component").agg(F.count("*").alias("n"))
+        regions = sizes.groupBy("region").agg(
+            F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main")
+        )
         regions = materialize(regions.where("groups > 1"), "regions")
         crowded = F.col("groups") > CROWD if depth < KEY else F.lit(False)
-        open_rows = rest.join(regions.where(~crowded), "region").where("component <> main")
-        others = groups.select("region", F.col("component").alias("other"))
-        asked.append(
-            open_rows.join(others, "region")
-            .where("component <> other and (other = main or other < component)")
-            .select("node", "component", "other")
-        )
+        outside = rest.join(regions.where(~crowded), "region").where("component <> main")
+        blocks = rest.select("region", F.col("block").alias("asked")).distinct()
+        asked.append(outside.join(blocks, "region").select("node", "component", F.col("asked").alias("block")).distinct())
         if regions.where(crowded).isEmpty():
             break
         rest = materialize(rest.join(regions.where(crowded).select("region"), "region"), "crowded")
-    out = asked[0]
-    for more in asked[1:]:
-        out = out.unionAll(more)
-    return materialize(out.distinct(), "questions")
+    return materialize(reduce(DataFrame.unionAll, asked).distinct(), "asking")
+
+
+def _with_blocks(mates: DataFrame) -> DataFrame:
+    """Adds ``block``: nodes that share regions mostly share blocks, of about BLOCK nodes at most."""
+    home = materialize(mates.groupBy("node").agg(F.min("region").alias("home")), "homes")
+    parts = home.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    shared = max(1, home.count() // BLOCK)
+    block = F.when(F.col("parts") > 1, F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("parts")))).otherwise(
+        F.pmod("home", F.lit(shared))
+    )
+    return mates.join(home.join(parts, "home").select("node", block.alias("block")), "node")
 
 
 def _group_links(mates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between groups that share a region: ``a``, ``b``."""
-    questions = _questions(mates)
-    sizes = mates.select("node", "component").distinct()
-    members = sizes.join(questions.select(F.col("other").alias("component")).distinct(), "component")
-    members = materialize(members, "members")
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    small = max(1, members.count() // BLOCK)
-    # A large group is dealt over blocks of its own; small groups share blocks.
-    block = lambda part: F.when(F.col("blocks") > 1, F.xxhash64("component", part)).otherwise(
-        F.pmod(F.xxhash64("component"), F.lit(small))
-    )
-    asking = (
-        questions.select(F.col("node"), F.col("component").alias("own"), F.col("other").alias("component"))
-        .join(blocks, "component")
-        .select("node", "own", "component", "blocks", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)).alias("part"))
-        .select("node", F.col("own").alias("component"), block(F.col("part")).alias("block"))
-        .distinct()
-    )
-    asking = materialize(asking, "asking")
+    mates = materialize(_with_blocks(mates), "blocks")
+    asking = _asking(mates)
     turns = asking.groupBy("block").agg(F.ceil(F.count("*") / REQUESTS).cast("int").alias("turns"))
-    asking = asking.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns")).cast("int")).join(sets, "node")
+    turns = materialize(turns, "turns")
+    asking = asking.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns")).cast("int"))
     held = (
-        members.join(blocks, "component")
-        .withColumn("block", block(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+        mates.select("node", "component", "block")
+        .distinct()
         .join(turns, "block")
         .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1)))
-        .join(sets, "node")
     )
     columns = ["block", "turn", "node", "component", "shingles"]
-    held = held.select([F.col(c).alias(c) for c in columns])  # fresh columns: both sides hold the sets
+    held = held.join(sets, "node").select([F.col(c).alias(c) for c in columns])  # fresh columns: both sides hold the sets
     return (
-        asking.select(columns)
+        asking.join(sets, "node")
+        .select(columns)
         .groupBy("block", "turn")
         .cogroup(held.groupBy("block", "turn"))
         .applyInArrow(_confirm_block(percent), "a long, b long")
     )
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups (``node``, ``component``) after joining those with links between nodes ``a`` and ``b``."""
+    group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"group_{name}"))
+    edges = links.join(group("a"), "a").join(group("b"), "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+    joined = connected_components(edges).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    merged = groups.join(joined, "component", "left").select("node", F.coalesce("joined", "component").alias("component"))
+    return materialize(merged, "groups")
+
+
 def near_duplicates(
     documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", column: str = "text"
 ) -> DataFrame:
@@ -221,10 +239,9 @@ def near_duplicates(
     nodes = materialize(
         signed.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node")), "nodes"
     )
-    first = signed.join(nodes.select("node", "digest"), ["digest"]).where("doc_id = node").select("node", "signature")
-    trees = first.dropDuplicates(["node"]).select(
-        "node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature"
-    )
+    first = signed.join(nodes, "digest").where("doc_id = node").select("node", "signature").dropDuplicates(["node"])
+    first = materialize(first, "first")
+    trees = first.select("node", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), "signature")
     key = F.expr(f"substring(signature, tree * {4 * KEY} + 1, {4 * KEY})")
     mates = materialize(_regions(trees.select("node", "tree", key.alias("key")), DEPTH), "regions")
 
@@ -233,19 +250,18 @@ def near_duplicates(
     sets = add_columns(texts.join(involved, "doc_id"), "text", "shingles binary", to_sets)
     sets = materialize(sets.select(F.col("doc_id").alias("node"), "shingles").dropDuplicates(["node"]), "shingles")
 
-    side = lambda name, node: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
-    pairs = _ordered_pairs(mates.where(F.col("tree") < NEIGHBOUR_TREES))
-    links = pairs.join(side("left", "a"), "a").join(side("right", "b"), "b").mapInArrow(_confirm_pairs(percent), "a long, b long")
-    groups = connected_components(links)
-    grouped = mates.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    merged = connected_components(_group_links(materialize(grouped, "grouped"), sets, percent))
-
-    found = (
-        nodes.join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .join(merged.select(F.col("node").alias("component"), F.col("component").alias("merged")), "component", "left")
-        .select("digest", F.coalesce("merged", "component").alias("component_id"))
-    )
+    side = lambda table, value, name, node: table.select(F.col("node").alias(node), F.col(value).alias(name))
+    mates = mates.withColumn("component", F.col("node"))
+    groups = first.select("node", F.col("node").alias("component"))
+    for trees in (NEIGHBOUR_TREES, TREES):
+        pairs = _ordered_pairs(mates.where(F.col("tree") < trees))
+        pairs = pairs.join(side(first, "signature", "left", "a"), "a").join(side(first, "signature", "right", "b"), "b")
+        pairs = materialize(pairs.mapInArrow(_plausible(percent), "a long, b long"), "pairs")
+        pairs = pairs.join(side(sets, "shingles", "left", "a"), "a").join(side(sets, "shingles", "right", "b"), "b")
+        groups = _merged(groups, pairs.mapInArrow(_confirm_pairs(percent), "a long, b long"))
+        mates = materialize(mates.drop("component").join(groups, "node"), "grouped")
+    groups = _merged(groups, _group_links(mates, sets, percent))
+    found = nodes.join(groups, "node").select("digest", F.col("component").alias("component_id"))
     return (
         signed.join(materialize(found, "groups"), "digest", "left")
         .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")))
