@@ -7,10 +7,10 @@ item that the passage covers, and one threshold suits short and long items.
 
 All items above the threshold are found, most without scoring (block-max WAND):
 
-* common terms add at most a small, known share to any item, so a passage whose rare
-  terms can't make up the rest is passed over by one running sum;
-* for the others the best weight of each term in each block of items bounds all scores of
-  the block, and only blocks that can reach the threshold are scored.
+* the best weight of each term in each block of items bounds all scores of the block;
+* common terms add at most a small, known share to any item of a block, so the bound needs
+  only the postings of rare terms, and is computed for many passages at once;
+* only passages with a hopeful block are scored, and only against such blocks.
 
 A found item counts as a leak if enough of its question, by five-word shingles, and enough
 of the words of its answer stand in the passage. The answer is the item's last sentence;
@@ -36,9 +36,9 @@ from pyspark.sql import functions as F
 from gwaspark.llm.batches import chunks, text_buffers
 from gwaspark.llm.tokens import PUNCTUATION, Sums, word_hashes, words
 
-SHARD_ITEMS, BLOCK_ITEMS = 20_000, 64
+SHARD_ITEMS, BLOCK_ITEMS = 20_000, 8
 K1, B = 1.2, 0.75
-COMMON = 0.05
+COMMON_SHARE = 0.25
 SHINGLE = 5
 RESULT = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -61,6 +61,12 @@ def split_item(text: str) -> tuple[str, str]:
     return (" ".join(parts[:-1]), parts[-1]) if len(parts) > 1 else (text, "")
 
 
+def _spans(start: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """Places of all postings of the terms, one term after the other."""
+    count = start[terms + 1] - start[terms]
+    return np.repeat(start[terms] - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
 class ItemIndex:
     """Postings of BM25 weights by term, in item order, with the best weight per block of items."""
 
@@ -87,10 +93,17 @@ class ItemIndex:
         self.weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.item] / lengths.mean()))
         self.weight /= np.bincount(self.item, self.weight)[self.item]
         self.start = np.searchsorted(term, np.arange(len(self.vocabulary) + 1))
-        common = frequency > max(2, COMMON * len(chosen))
-        self.common_share = np.bincount(self.item, self.weight * common[term]).max()
-        self.best = np.where(common, 0, np.maximum.reduceat(self.weight, self.start[:-1]))
+        # The most frequent terms that together make up at most COMMON_SHARE of any item.
+        place = np.empty(len(frequency), np.int64)
+        place[np.argsort(-frequency, kind="stable")] = np.arange(len(frequency))
+        order = np.lexsort((place[term], self.item))
+        sums = np.cumsum(self.weight[order])
+        before = np.concatenate(([0.0], sums))[np.searchsorted(self.item[order], self.item[order])]
+        common = place < place[term[order]][sums - before > COMMON_SHARE].min(initial=len(place))
+        self.rare = np.append(~common, False)
         blocks = self.item // BLOCK_ITEMS
+        share = np.bincount(self.item, self.weight * common[term])
+        self.common_share = np.maximum.reduceat(share, np.arange(0, len(share), BLOCK_ITEMS))
         _, at = np.unique(term * (blocks.max() + 1) + blocks, return_index=True)
         self.block, self.block_best = blocks[at], np.maximum.reduceat(self.weight, at)
         self.block_start = np.searchsorted(term[at], np.arange(len(self.vocabulary) + 1))
@@ -100,15 +113,32 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.vocabulary, terms), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == terms, at, len(self.vocabulary))
 
+    def hopeful(self, number: np.ndarray, start: np.ndarray, end: np.ndarray, least: float) -> np.ndarray:
+        """The passages of term numbers for which some block's bound reaches ``least``.
+
+        Passages overlap so that a word is in two at most.
+        """
+        at = np.flatnonzero(self.rare[number])
+        last = np.searchsorted(start, at, "right") - 1
+        passage, at = np.concatenate((last, last - 1)), np.concatenate((at, at))
+        inside = (passage >= 0) & (at < end[passage])
+        terms = len(self.rare)
+        pairs = np.unique(passage[inside] * terms + number[at[inside]])
+        passage, entry = pairs // terms, _spans(self.block_start, pairs % terms)
+        count = np.diff(self.block_start)[pairs % terms]
+        blocks = len(self.common_share)
+        cells, cell = np.unique(np.repeat(passage, count) * blocks + self.block[entry], return_inverse=True)
+        bound = np.bincount(cell, self.block_best[entry], len(cells)) + self.common_share[cells % blocks]
+        return np.unique(cells[bound >= least] // blocks)
+
     def search(self, terms: np.ndarray, least: float) -> list[tuple[int, float]]:
         """All items that distinct ``terms`` cover to at least ``least``, with their scores."""
-        span = lambda start: np.concatenate([np.arange(start[t], start[t + 1]) for t in terms])
-        at = span(self.block_start)
+        at = _spans(self.block_start, terms)
         bound = np.bincount(self.block[at], self.block_best[at])
         hopeful = bound >= least
         if not hopeful.any():
             return []
-        at = span(self.start)
+        at = _spans(self.start, terms)
         at = at[hopeful[self.item[at] // BLOCK_ITEMS]]
         scores = np.bincount(self.item[at], self.weight[at])
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= least)]
@@ -125,14 +155,13 @@ def _find(sent, least: float, question_least: float, answer_least: float):
             for part in chunks(batch, "text"):
                 terms, first = _terms(part.column("text"))
                 number = index.lookup(terms)
-                bound = np.concatenate(([0.0], np.cumsum(np.append(index.best, 0)[number])))
                 count = np.diff(first)
                 passages = np.maximum(1, -(-count // step) - 1)
                 text = np.repeat(np.arange(len(count)), passages)
                 start = first[text] + step * (np.arange(len(text)) - np.repeat(np.cumsum(passages) - passages, passages))
                 end = np.minimum(start + 2 * step, first[text + 1])
                 ids = part.column("doc_id").to_pylist()
-                for p in np.flatnonzero(bound[end] - bound[start] + index.common_share >= least - margin):
+                for p in index.hopeful(number, start, end, least - margin):
                     known = np.unique(number[start[p] : end[p]])
                     known = known[known < len(index.vocabulary)]
                     found = index.search(known, least - margin) if len(known) else []
