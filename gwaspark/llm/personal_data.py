@@ -62,7 +62,7 @@ def well_formed(kind: str, text: str) -> bool:
         parts = re.findall(r"[0-9]+", text)
         return len(parts) == 4 and all(len(p) <= 3 and int(p) <= 255 for p in parts)
     if kind == "card":
-        return 13 <= len(digits) <= 19 and passes_luhn(digits)
+        return 13 <= len(digits) <= 19 and passes_luhn(digits) and not re.search(r"[^0-9 ./-]", text)
     return 9 <= len(digits) <= 15 and not re.search(r"[^0-9+() ./-]", text)
 
 
@@ -118,6 +118,10 @@ def _labelled(texts: list[str], count: int) -> tuple[np.ndarray, np.ndarray]:
         start = int(random.integers(0, max(1, len(text) - WINDOW)))
         text = text[start : start + WINDOW]
         choice = int(random.integers(0, 6))
+        known = pattern_spans(text)
+        rest = "".join(c for i, c in enumerate(text) if not any(a <= i < b for _, a, b in known))
+        if choice < 5 or SIGNAL.search(rest):  # what no pattern explains may be personal data too
+            text, known = re.sub(r"\S*[0-9@]\S*", "", text), []
         if choice < 4 or not text:
             gaps = [m.end() for m in re.finditer(r"\s", text[: WINDOW // 2])] or [0]
             gap, value = gaps[random.integers(len(gaps))], _invented(KINDS[choice % 4], random)
@@ -127,7 +131,7 @@ def _labelled(texts: list[str], count: int) -> tuple[np.ndarray, np.ndarray]:
             value = "".join(map(str, random.integers(0, 10, random.integers(1, 8))))
             text, spans = f"{text[:40]} {value} {text[40:]}", []
         else:
-            spans = pattern_spans(text)
+            spans = known
         text = text[:WINDOW]
         ids[n, : len(text)] = character_ids(text)
         for kind, a, b in spans:
