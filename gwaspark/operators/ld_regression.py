@@ -96,7 +96,9 @@ def weighted_sums(design: Design, est: DataFrame, by: list[str], sel: Column | N
 
 
 def solve_free(s1: Column, sx: Column, sy: Column, sxx: Column, sxy: Column) -> tuple[Column, Column]:
-    h = F.try_divide(s1 * sxy - sx * sy, s1 * sxx - sx * sx)
+    """Slope and intercept; null if x doesn't vary, where the determinant is only rounding error."""
+    spread = s1 * sxx - sx * sx
+    h = F.when(spread > F.lit(1e-10) * s1 * sxx, F.try_divide(s1 * sxy - sx * sy, spread))
     a = F.try_divide(sy - h * sx, s1)
     return h, a
 
@@ -142,7 +144,8 @@ def _minus(c: str) -> Column:
 
 
 def jackknife_se(values: Column, n_blocks: Column) -> Column:
-    return F.sqrt((n_blocks - F.lit(1)) * F.var_pop(values))
+    """Null unless every leave-one-block-out refit has a value."""
+    return F.when(F.count(values) == F.count(F.lit(1)), F.sqrt((n_blocks - F.lit(1)) * F.var_pop(values)))
 
 
 def fit_free(design: Design, sel: Column | None = None) -> tuple[DataFrame, DataFrame]:

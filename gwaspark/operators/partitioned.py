@@ -57,7 +57,15 @@ def normal_equation_sums(rows: DataFrame, width: int, by: list[str]) -> DataFram
     )
 
 
-def _solve_group(width: int):
+def _solved(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The unique solution of the normal equations, or NaN if the columns are dependent up to rounding."""
+    scale = np.sqrt(np.diag(a))
+    if not len(b) or not np.isfinite(a).all() or (scale <= 0).any() or np.linalg.eigvalsh(a / np.outer(scale, scale))[0] < 1e-12:
+        return np.full(b.shape, np.nan)
+    return np.linalg.solve(a, b)
+
+
+def _solve_group(width: int, intercept: float | None = None):
     k = width + 1
     iu = np.triu_indices(k)
 
@@ -75,15 +83,16 @@ def _solve_group(width: int):
         a_tot = a_blocks.sum(axis=0)
         b_tot = b_blocks.sum(axis=0)
 
-        def safe(a, b):
-            try:
-                return np.linalg.solve(a, b)
-            except np.linalg.LinAlgError:
-                return np.full(b.shape, np.nan)
+        def fit(a, b):
+            if p == 1:
+                return np.full(p, np.nan)
+            if intercept is None:
+                return _solved(a, b)
+            return np.append(intercept, _solved(a[1:, 1:], b[1:] - intercept * a[0, 1:]))
 
-        full = safe(a_tot, b_tot) if p > 1 else np.full(p, np.nan)
-        deletes = np.stack([safe(a_tot - a_blocks[i], b_tot - b_blocks[i]) for i in range(nb)]) if p > 1 else np.full((nb, p), np.nan)
-        coefs = [full] + list(deletes)
+        full = fit(a_tot, b_tot)
+        deletes = [fit(a_tot - a_blocks[i], b_tot - b_blocks[i]) for i in range(nb)]
+        coefs = [full, *deletes]
         out_blocks = [-1] + [int(b) for b in pdf["block"].to_numpy()]
         return pd.DataFrame(
             {
@@ -119,7 +128,9 @@ def study_terms(capped: DataFrame) -> DataFrame:
     return agg.select("study", "annots", "m", "sm", "n_snps", "mean_chisq", "n_blocks", h0.alias("h0"))
 
 
-def fit_partitioned(capped: DataFrame, width: int = len(ANNOTATIONS)) -> tuple[DataFrame, DataFrame]:
+def fit_partitioned(
+    capped: DataFrame, width: int = len(ANNOTATIONS), intercept: float | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Returns ``(solved, terms)``: ``solved`` has ``study, block, coef`` (block -1 is the full fit)."""
     terms = materialize(study_terms(capped), "terms", small=True)
     n_studies = terms.count()
@@ -133,11 +144,11 @@ def fit_partitioned(capped: DataFrame, width: int = len(ANNOTATIONS)) -> tuple[D
         scaled.alias("X"),
         (F.col("Z") * F.col("Z")).alias("y"),
         regression_weight(
-            F.col("h0"), F.lit(1.0), F.aggregate(scaled, F.lit(0.0), lambda acc, v: acc + v), F.col("w_ld")
+            F.col("h0"), F.lit(1.0 if intercept is None else float(intercept)), F.aggregate(scaled, F.lit(0.0), lambda acc, v: acc + v), F.col("w_ld")
         ).alias("w"),
     )
     sums = normal_equation_sums(rows, width, ["study", "block", "n_annots"])
-    solved = sums.groupBy("study").applyInPandas(_solve_group(width), SOLVED_SCHEMA)
+    solved = sums.groupBy("study").applyInPandas(_solve_group(width, intercept), SOLVED_SCHEMA)
     return solved, terms
 
 
@@ -159,7 +170,9 @@ def coefficient_rows(solved: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _se(col: str, n_blocks: Column) -> Column:
-    return F.sqrt((n_blocks - F.lit(1)) * F.var_pop(F.when(F.col("block") >= 0, F.col(col))))
+    """Null unless every leave-one-block-out refit has a value."""
+    missing = F.count_if((F.col("block") >= 0) & F.col(col).isNull())
+    return F.when(missing == 0, F.sqrt((n_blocks - F.lit(1)) * F.var_pop(F.when(F.col("block") >= 0, F.col(col)))))
 
 
 def annotation_estimates(coefs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -256,7 +269,8 @@ def overlap_enrichment(coefs: DataFrame, terms: DataFrame, overlap: DataFrame) -
         F.col("annot_i").alias("c"), "d", "n_overlap", "o_dd", "n_total"
     )
     h2d = coefs.select("study", "block", F.col("annot").alias("d"), "h2_annot")
-    total = coefs.groupBy("study", "block").agg(F.sum("h2_annot").alias("h2"))
+    sized = diag.where("o_dd > 0").select(F.col("d").alias("annot"))
+    total = coefs.join(F.broadcast(sized), "annot").groupBy("study", "block").agg(F.sum("h2_annot").alias("h2"))
     kept_c = coefs.select("study", F.col("annot").alias("c"), F.col("pos").alias("c_pos")).distinct()
     rows = (
         h2d.join(F.broadcast(pair), "d", "inner")
@@ -317,7 +331,8 @@ def _condition_number(width: int):
                 out.append(None)
                 continue
             eig = np.linalg.eigvalsh(sub)
-            out.append(float(np.sqrt(eig.max() / eig.min())) if eig.min() > 0 else None)
+            # The sums are of squares, so an eigenvalue at their rounding level is a zero.
+            out.append(float(np.sqrt(eig.max() / eig.min())) if eig.min() > 1e-15 * len(sub) * eig.max() else None)
         return pd.Series(out, dtype="float64")
 
     return cond

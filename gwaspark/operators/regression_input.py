@@ -110,8 +110,10 @@ def assemble(
     )
 
 
-def stage_counts(sumstats: DataFrame, ld_scores: DataFrame, ld_weights: DataFrame, assembled: DataFrame) -> DataFrame:
-    """Per parsed study: rows read, in the LD panel, also in the weights, valid, and under the default cap."""
+def stage_counts(
+    sumstats: DataFrame, ld_scores: DataFrame, ld_weights: DataFrame, assembled: DataFrame, chisq_max: float | None = None
+) -> DataFrame:
+    """Per parsed study: rows read, in the LD panel, also in the weights, valid, and under the cap (or the default one)."""
     panel = ld_scores.select("SNP", F.lit(True).alias("_in_ref"))
     weights = ld_weights.select("SNP", F.lit(True).alias("_in_w"))
     flagged = sumstats.join(panel, "SNP", "left").join(weights, "SNP", "left")
@@ -121,7 +123,7 @@ def stage_counts(sumstats: DataFrame, ld_scores: DataFrame, ld_weights: DataFram
         F.count_if(in_ref).alias("n_ref_ld"),
         F.count_if(in_ref & F.col("_in_w").isNotNull()).alias("n_w_ld"),
     )
-    capped = cap_report(assembled).select("study", F.col("n_before").alias("_valid"), F.col("n_after").alias("_capped"))
+    capped = cap_report(assembled, chisq_max).select("study", F.col("n_before").alias("_valid"), F.col("n_after").alias("_capped"))
     zero = F.lit(0).cast("bigint")
     return merged.join(capped, "study", "left").select(
         "study",

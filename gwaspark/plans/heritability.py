@@ -20,7 +20,7 @@ from gwaspark.operators import partitioned as pt
 from gwaspark.operators import qc
 from gwaspark.operators import regression_input as ri
 from gwaspark.plans.munging import munged, study_qc_rows
-from gwaspark.session import materialize
+from gwaspark.session import materialize, work_dir
 from gwaspark.sources import sinks
 from gwaspark.sources.sumstats_text import parse_sumstats
 from gwaspark.sources.tables import (
@@ -179,11 +179,12 @@ def estimate_h2_job(
             raise ValueError("give both prevalences or neither")
         factor = liability_factor(F.lit(float(pop_prev)), F.lit(float(samp_prev)))
         summary = summary.withColumn("h2_liab", F.col("h2") * factor).withColumn("h2_liab_se", F.col("h2_se") * factor)
-    sinks.write_once(summary, f"{out_dir}/summary")
-    sinks.write_once(ri.stage_counts(sumstats, scores, weights, rows), f"{out_dir}/stage_counts")
-    sinks.write_once(rejects, f"{out_dir}/rejects")
-    sinks.write_once(file_log, f"{out_dir}/file_log")
-    return summary.sparkSession.read.parquet(f"{out_dir}/summary")
+    cap = float("inf") if chisq_max is None else chisq_max
+    sinks.write_table(ri.stage_counts(sumstats, scores, weights, rows, cap), f"{out_dir}/stage_counts")
+    sinks.write_table(ri.few_snps(rows), f"{out_dir}/few_snps")
+    sinks.write_table(rejects, f"{out_dir}/rejects")
+    sinks.write_table(file_log, f"{out_dir}/file_log")
+    return spark.read.parquet(sinks.write_table(summary, f"{out_dir}/summary"))
 
 
 # Partitioned fit.
@@ -213,11 +214,16 @@ class PartitionedFit:
         )
 
 
-def fit_partitioned(assembled_rows: DataFrame, chisq_max: float | None = None, n_blocks: int = ri.DEFAULT_BLOCKS) -> PartitionedFit:
-    """Cap, block and fit all kept annotations; the capped rows and the solved blocks are stored once."""
+def fit_partitioned(
+    assembled_rows: DataFrame, chisq_max: float | None = None, n_blocks: int = ri.DEFAULT_BLOCKS, intercept: float | None = None
+) -> PartitionedFit:
+    """Cap, block and fit all kept annotations; the capped rows and the solved blocks are stored once.
+
+    With ``intercept`` the fit is made at that intercept instead of a free one.
+    """
     capped = materialize(pt.capped_rows(assembled_rows, chisq_max, n_blocks), "capped")
-    solved, terms = pt.fit_partitioned(capped)
-    solved = materialize(solved, "solved", small=True)
+    solved, terms = pt.fit_partitioned(capped, intercept=intercept)
+    solved = materialize(solved, "solved")
     return PartitionedFit(capped, solved, terms, pt.coefficient_rows(solved, terms))
 
 
@@ -246,16 +252,32 @@ def partitioned_h2_job(
     fit = fit_partitioned(rows, chisq_max, n_blocks)
     overlap = pt.annot_overlap(scan_snp_annot(spark, snp_annot_path))
     results = fit.results(overlap)
-    sinks.write_per_study(results, f"{out_dir}/results", key="study", compression=None)
-    sinks.write_once(fit.summary(), f"{out_dir}/summary")
+    results_dir = write_results(results, f"{out_dir}/results")
+    sinks.write_table(fit.summary(), f"{out_dir}/summary")
+    sinks.write_table(ri.stage_counts(sumstats, scores, weights, rows, chisq_max), f"{out_dir}/stage_counts")
+    sinks.write_table(ri.few_snps(rows), f"{out_dir}/few_snps")
+    sinks.write_table(pt.ld_condition_numbers(rows), f"{out_dir}/ld_condition")
     constants = ri.constant_annotations(ri.valid_regression_rows(ri.merge_ld(sumstats, scores, weights, list(ri.ANNOTATIONS))), counts, list(ri.ANNOTATIONS))
-    sinks.write_once(constants.where(F.col("dropped")), f"{out_dir}/dropped_annotations")
-    if print_cov:
-        sinks.write_per_study(pt.jackknife_cov(fit.solved, fit.terms), f"{out_dir}/cov", key="study", compression=None)
-    if print_delete_vals:
-        sinks.write_per_study(pt.total_deletes(fit.coefs), f"{out_dir}/delete", key="study", compression=None)
-        sinks.write_per_study(pt.part_deletes(fit.coefs), f"{out_dir}/part_delete", key="study", compression=None)
-    return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(f"{out_dir}/results")
+    sinks.write_table(constants.where(F.col("dropped")), f"{out_dir}/dropped_annotations")
+    write_jackknife(fit, out_dir, print_cov, print_delete_vals)
+    return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(results_dir)
+
+
+def write_results(rows: DataFrame, table_dir: str) -> str:
+    """Write a new version with one tab-separated file per study; returns its path."""
+    path = sinks.fresh_version(rows.sparkSession, table_dir)
+    sinks.write_per_study(rows, path, key="study", compression=None)
+    return path
+
+
+def write_jackknife(fit: PartitionedFit, out_dir: str, cov: bool = True, deletes: bool = True) -> str | None:
+    """Write per study the coefficient covariance and the delete values; returns the per-annotation files' path."""
+    if cov:
+        write_results(pt.jackknife_cov(fit.solved, fit.terms), f"{out_dir}/cov")
+    if deletes:
+        write_results(pt.total_deletes(fit.coefs), f"{out_dir}/delete")
+        return write_results(pt.part_deletes(fit.coefs), f"{out_dir}/part_delete")
+    return None
 
 
 RESULTS_DDL = (
@@ -421,7 +443,10 @@ def h2_partitioned_results_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 def h2_jackknife_files_query(spark: SparkSession, root: str) -> DataFrame:
-    return pt.part_deletes(_partitioned_text(Tables(spark, root)).coefs)
+    """Writes the covariance and delete-value files per study and reads the per-annotation ones back."""
+    path = write_jackknife(_partitioned_text(Tables(spark, root)), work_dir(spark, "jackknife"))
+    files = spark.read.options(header=True, sep="\t").schema("block INT, annot STRING, tau_delete DOUBLE, study STRING").csv(path)
+    return files.select("study", "block", "annot", "tau_delete")
 
 
 def gwas_to_enrichment_query(spark: SparkSession, root: str) -> DataFrame:
@@ -582,12 +607,11 @@ def gwas_to_h2_job(
     gwas, allowed = _association_tables(spark, gwas_path, index_path, snp_list_path)
     munged_rows = materialize(mg.munge(gwas, allowed), "munged")
     sinks.write_per_study(munged_rows, f"{out_dir}/sumstats", compression="gzip")
-    sinks.write_once(qc.chisq_qc(munged_rows, "study_id"), f"{out_dir}/qc")
+    sinks.write_table(qc.chisq_qc(munged_rows, "study_id"), f"{out_dir}/qc")
     sumstats = munged_rows.select(F.col("study_id").alias("study"), "SNP", "Z", "N")
     counts = scan_annot_counts(spark, annot_counts_path)
     rows = ri.assemble(sumstats, scan_ld_scores(spark, ld_scores_path), scan_ld_weights(spark, ld_weights_path), counts, SINGLE)
-    sinks.write_once(estimate_h2(rows).summary, f"{out_dir}/summary")
-    return spark.read.parquet(f"{out_dir}/summary")
+    return spark.read.parquet(sinks.write_table(estimate_h2(rows).summary, f"{out_dir}/summary"))
 
 
 def gwas_to_enrichment_job(
@@ -604,14 +628,13 @@ def gwas_to_enrichment_job(
         scan_annot_counts(spark, annot_counts_path),
     )
     results = fit_partitioned(rows).results(pt.annot_overlap(scan_snp_annot(spark, snp_annot_path)))
-    sinks.write_per_study(results, f"{out_dir}/results", key="study", compression=None)
-    return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(f"{out_dir}/results")
+    path = write_results(results, f"{out_dir}/results")
+    return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(path)
 
 
 def study_h2_report_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the per-study munging QC, h2 and liability report as a table."""
-    sinks.write_once(study_h2_report_query(spark, root), out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(sinks.write_table(study_h2_report_query(spark, root), out_dir))
 
 
 def study_status(assembled_rows: DataFrame) -> DataFrame:

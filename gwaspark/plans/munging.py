@@ -38,17 +38,20 @@ def munge_studies_job(
     )
     munged = materialize(mg.munge(gwas, allowed), "munged")
     written = sinks.write_per_study(munged, f"{out_dir}/sumstats", compression="gzip")
-    sinks.write_once(qc.chisq_qc(munged, "study_id"), f"{out_dir}/qc")
-    sinks.write_once(mg.stage_counts(gwas, allowed, munged), f"{out_dir}/stage_counts")
-    return {"written": written, "qc": f"{out_dir}/qc", "stage_counts": f"{out_dir}/stage_counts"}
+    return {
+        "written": written,
+        "qc": sinks.write_table(qc.chisq_qc(munged, "study_id"), f"{out_dir}/qc"),
+        "stage_counts": sinks.write_table(mg.stage_counts(gwas, allowed, munged), f"{out_dir}/stage_counts"),
+    }
 
 
 def gwas_validation_job(spark: SparkSession, gwas_path: str, out_dir: str) -> dict[str, str]:
     """Split association rows into valid rows (written onward) and quarantined rows with reasons."""
     gwas = scan_gwas(spark, gwas_path)
-    sinks.write_once(mg.valid_rows(gwas), f"{out_dir}/valid")
-    sinks.write_once(mg.quarantined_rows(gwas), f"{out_dir}/quarantine")
-    return {"valid": f"{out_dir}/valid", "quarantine": f"{out_dir}/quarantine"}
+    return {
+        "valid": sinks.write_table(mg.valid_rows(gwas), f"{out_dir}/valid"),
+        "quarantine": sinks.write_table(mg.quarantined_rows(gwas), f"{out_dir}/quarantine"),
+    }
 
 
 def munged(t: Tables) -> DataFrame:
@@ -228,5 +231,4 @@ LATE_ROWS_PER_STUDY_SQL = (
 
 def study_qc_report_job(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
     """Write the per-study batch QC report (rows read, matched, kept, inflation) as a table."""
-    sinks.write_once(study_qc_rows(Tables(spark, root)), out_dir)
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(sinks.write_table(study_qc_rows(Tables(spark, root)), out_dir))

@@ -4,7 +4,8 @@ Per-study sinks write ``<out>/study_id=<id>/part-*`` with Spark's partitioned
 writer, so every executor writes its own studies and nothing is collected.
 Resuming lists the study folders already committed (a job commits them
 atomically) and appends only the others. No writer deletes or overwrites an
-existing path: snapshots go to fresh version folders.
+existing path: every other table goes to a fresh version folder, so neither a
+stopped run nor one with other options can leave its rows in a later result.
 """
 
 from __future__ import annotations
@@ -43,19 +44,20 @@ def written_partitions(spark: SparkSession, out_dir: str, column: str) -> list[s
     return values
 
 
+# Values keep their outer spaces.
+TSV = {"header": True, "sep": "\t", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_tsv(df: DataFrame, out_dir: str, compression: str | None = None, single_file: bool = True) -> None:
     """One tab-separated text file with a header row (Spark's CSV writer; no index column)."""
-    writer_df = df.coalesce(1) if single_file else df
-    writer = writer_df.write.mode("errorifexists").option("header", True).option("sep", "\t")
+    # Only the write itself is serial; what comes before keeps its tasks.
+    writer_df = df.repartition(1) if single_file else df
+    writer = writer_df.write.mode("errorifexists").options(**TSV)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(out_dir)
 
 
-# Rows one writer task puts in a study's file before the study is split over several files.
-ROWS_PER_FILE = 20_000_000
-
-
 def write_per_study(
     df: DataFrame,
     out_dir: str,
@@ -63,30 +65,19 @@ def write_per_study(
     fmt: str = "csv",
     compression: str | None = "gzip",
     resume: bool = True,
-    rows_per_file: int | None = ROWS_PER_FILE,
 ) -> list[str]:
-    """Write one folder per study; returns the studies written by this call.
+    """Write one folder with one file per study; returns the studies written by this call.
 
-    Rows are clustered by study, so each study lands in one file; a study with
-    more than ``rows_per_file`` rows is spread over several files (and tasks)
-    in its folder, so one very large study does not serialise the write.
+    Rows are clustered by study; the SNP allow-list bounds a study's rows.
     With ``resume`` the studies already committed under ``out_dir`` are skipped.
     """
     spark = df.sparkSession
     done = written_partitions(spark, out_dir, key) if resume else []
     todo = df.where(~F.col(key).isin(done)) if done else df
-    if rows_per_file:
-        sizes = todo.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-        parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
-        salted = todo.join(F.broadcast(sizes.select(key, parts.alias("_parts"))), key, "inner")
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in todo.columns]), F.col("_parts"))
-        clustered = salted.withColumn("_salt", salt).repartition(key, "_salt").drop("_salt", "_parts")
-    else:
-        clustered = todo.repartition(key)
     # Only studies without a committed folder are written, so appending never mixes runs.
-    writer = clustered.write.mode("append").partitionBy(key)
+    writer = todo.repartition(key).write.mode("append").partitionBy(key)
     if fmt == "csv":
-        writer = writer.option("header", True).option("sep", "\t")
+        writer = writer.options(**TSV)
         if compression:
             writer = writer.option("compression", compression)
         writer.csv(out_dir)
@@ -99,18 +90,6 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_once(df: DataFrame, path: str) -> bool:
-    """Write a Parquet table unless it is already committed; returns whether it was written.
-
-    A rerun after a stop skips finished outputs; an existing folder that was
-    never committed is reported as an error rather than removed.
-    """
-    if is_committed(df.sparkSession, path):
-        return False
-    df.write.mode("errorifexists").parquet(path)
-    return True
-
-
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str]]:
     """Committed snapshot folders ``v=<n>-<id>`` under ``table_dir`` as sorted ``(n, path)``."""
     fs, hpath = _fs_and_path(spark, table_dir)
@@ -126,6 +105,19 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, s
     return sorted(out)
 
 
+def fresh_version(spark: SparkSession, table_dir: str) -> str:
+    """Path of a new version folder after the committed ones."""
+    last = max((v for v, _ in committed_versions(spark, table_dir)), default=-1)
+    return f"{table_dir.rstrip('/')}/v={last + 1:012d}-{uuid.uuid4().hex}"
+
+
+def write_table(df: DataFrame, table_dir: str) -> str:
+    """Write ``df`` as the newest version of a Parquet table; returns the version's path."""
+    path = fresh_version(df.sparkSession, table_dir)
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
     """Write ``df`` as snapshot ``version`` in a fresh folder; returns its path."""
     path = f"{table_dir.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex}"
