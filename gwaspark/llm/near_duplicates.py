@@ -32,13 +32,15 @@ from pyspark.sql import functions as F
 from gwaspark.llm.batches import add_columns, text_buffers
 from gwaspark.llm.components import connected_components
 from gwaspark.llm.tokens import shingle_sets
-from gwaspark.session import materialize
+from gwaspark.session import broadcast_if_small, materialize
 
 TREES, KEY, DEPTH = 16, 8, 4
 NEIGHBOUR_TREES = 4
 BLOCK = 1024
 REQUESTS = 2000
 CROWD = 5000
+#: Up to so many ids, texts are filtered by a broadcast, beyond it by a shuffle join.
+BROADCAST_IDS = 1_000_000
 #: Signatures that agree less than the threshold minus this, 4.4 deviations, aren't confirmed.
 MARGIN = 0.14
 
@@ -245,7 +247,7 @@ def near_duplicates(
     key = F.expr(f"substring(signature, tree * {4 * KEY} + 1, {4 * KEY})")
     mates = materialize(_regions(trees.select("node", "tree", key.alias("key")), DEPTH), "regions")
 
-    involved = mates.select(F.col("node").alias("doc_id")).distinct()
+    involved = broadcast_if_small(mates.select(F.col("node").alias("doc_id")).distinct(), "involved", BROADCAST_IDS)
     to_sets = lambda: lambda t: [pa.array([s.tobytes() for s in shingle_sets(*text_buffers(t), words)], pa.binary())]
     sets = add_columns(texts.join(involved, "doc_id"), "text", "shingles binary", to_sets)
     sets = materialize(sets.select(F.col("doc_id").alias("node"), "shingles").dropDuplicates(["node"]), "shingles")
