@@ -12,9 +12,11 @@ first, and only groups with several members are sorted on:
    windows mostly share that stretch, so a run of windows is one record, with a hash of its
    content.
    A digit that stands in one run only is done with: its windows are unique.
-2. Runs with equal content are repeats as a whole. Where runs of one digit differ, their
-   windows are sorted on by the next digit, a hash of the whole window: equal groups are
-   exactly the repeated windows.
+2. Runs with equal content are repeats as a whole. Where runs of one digit differ, only
+   their stretch of text goes on. It is cut into shorter runs by three further digits, the
+   smallest hashes in other orders, which mostly fall on text that the runs don't share.
+3. What still differs is told apart by a last digit, a hash of the whole window: equal groups
+   are exactly the repeated windows.
 
 Each task first sorts its own records, so of equal ones only the earliest is shuffled, and a
 passage that a third of all texts share is no hot group. Hashes have 128 bits together.
@@ -32,14 +34,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
-from gwaspark.llm.batches import chunks, text_buffers
+from gwaspark.llm.batches import CHUNK_BYTES, add_columns, chunks, text_buffers
 from gwaspark.llm.tokens import BYTE_VALUES, Sums, mix, word_hashes, words
 from gwaspark.session import materialize
 
 RECORDS = "digit long, content long, doc_id long, start long, windows long, repeat boolean"
 FIELDS = ("digit", "content", "doc_id", "start", "windows")
 SORTED_TOGETHER = 400_000
+#: Orders of the first digit, and of the further ones.
+FIRST, FURTHER = (0,), (1, 2, 3)
 
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
@@ -65,23 +70,26 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _runs(values: np.ndarray, first: np.ndarray, length: int) -> dict[str, np.ndarray]:
-    """Runs of successive windows with one first digit: owner, start, windows, digit, content."""
+def _runs(values: np.ndarray, first: np.ndarray, length: int, orders: tuple[int, ...] = FIRST) -> dict[str, np.ndarray]:
+    """Runs of successive windows that share the smallest stretch in each order: owner, start, windows, digit, content."""
     if len(values) < length:
         return {name: np.empty(0, np.int64) for name in ("owner", "start", "windows", "digit", "content")}
-    sums, stretch = Sums(values), max(1, 3 * length // 10)
+    sums, stretch = Sums(values), max(1, length // 6)
     at = np.arange(len(values) - stretch + 1)
-    hashes = sums.stretch(at, at + stretch)
-    digit = _sliding_least(hashes, length - stretch + 1)
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(digit)]
-    window = np.flatnonzero(np.arange(len(digit)) + length <= first[owner + 1])
-    # A run ends where its digit changes or leaves the window, so equal windows are in different runs.
-    left = hashes[window - 1] == digit[window - 1]
-    new = np.flatnonzero((np.diff(window, prepend=-2) != 1) | (np.diff(digit[window], prepend=np.uint64(0)) != 0) | left)
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(values) - length + 1]
+    window = np.flatnonzero(np.arange(len(owner)) + length <= first[owner + 1])
+    new, digits = np.diff(window, prepend=-2) != 1, np.zeros(len(window), np.uint64)
+    for order in orders:
+        hashes = mix(sums.stretch(at, at + stretch) + np.uint64(order))
+        least = _sliding_least(hashes, length - stretch + 1)[window]
+        # A run ends where the smallest stretch changes or is left behind, so equal windows are in different runs.
+        new |= (np.diff(least, prepend=np.uint64(0)) != 0) | (hashes[window - 1] == least)
+        digits = mix(digits + least)
+    new = np.flatnonzero(new)
     start, count = window[new], np.diff(np.append(new, len(window)))
     return {
         "owner": owner[start], "start": start - first[owner[start]], "windows": count,
-        "digit": digit[start].view(np.int64), "content": sums.stretch(start, start + count - 1 + length).view(np.int64),
+        "digit": digits[new].view(np.int64), "content": sums.stretch(start, start + count - 1 + length).view(np.int64),
     }
 
 
@@ -135,8 +143,45 @@ def _first_digits(tokens: Tokens, length: int):
     return scan
 
 
-def _next_digits(tokens: Tokens, length: int):
-    """One record per window of the open runs, whose digit takes in the whole window."""
+def _open_stretches(tokens: Tokens, length: int):
+    """The text of each open run, with its document and place."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _unpacked(batches):
+            data, offsets = text_buffers(part.column("text"))
+            _, starts, ends, first = tokens(data, offsets)
+            runs = part.column("runs")
+            owner = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy())
+            start, count, digit = (runs.flatten().field(f).to_numpy() for f in ("start", "windows", "digit"))
+            begin = first[owner] + start
+            text = [data[a:b].tobytes() for a, b in zip(starts[begin], ends[begin + count + length - 2], strict=True)]
+            columns = [pa.array(part.column("doc_id").to_numpy()[owner]), pa.array(start), pa.array(digit), pa.array(text, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "digit", "text"])
+
+    return cut
+
+
+def _further_digits(tokens: Tokens, length: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def parts() -> Iterator[dict[str, np.ndarray]]:
+            for batch in batches:
+                for part in chunks(batch, "text"):
+                    values, _, _, first = tokens(*text_buffers(part.column("text")))
+                    runs = _runs(values, first, length, FURTHER)
+                    doc_id, start, digit = (part.column(c).to_numpy()[runs["owner"]] for c in ("doc_id", "start", "digit"))
+                    yield runs | {"doc_id": doc_id, "start": start + runs["start"], "digit": _joint(digit, runs["digit"])}
+
+        return _sort_locally(parts())
+
+    return scan
+
+
+def _joint(digit: np.ndarray, further: np.ndarray) -> np.ndarray:
+    return mix(digit.view(np.uint64) + further.view(np.uint64)).view(np.int64)
+
+
+def _last_digits(tokens: Tokens, length: int):
+    """One record per window that is still open, whose digit takes in the whole window."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def parts() -> Iterator[dict[str, np.ndarray]]:
@@ -146,12 +191,17 @@ def _next_digits(tokens: Tokens, length: int):
                     sums, runs = Sums(values), part.column("runs")
                     owner = np.repeat(np.arange(len(part)), runs.value_lengths().to_numpy())
                     start, count, digit = (runs.flatten().field(f).to_numpy() for f in ("start", "windows", "digit"))
+                    # A document's open runs stand beside each of its stretches; this one holds some of them.
+                    begin = start - part.column("start").to_numpy()[owner]
+                    here = (begin >= 0) & (begin + count + length - 1 <= np.diff(first)[owner])
+                    owner, start, begin, count, digit = (v[here] for v in (owner, start, begin, count, digit))
                     step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-                    owner, start = np.repeat(owner, count), np.repeat(start, count) + step
-                    window = sums.stretch(first[owner] + start, first[owner] + start + length)
+                    owner, begin = np.repeat(owner, count), np.repeat(begin, count) + step
+                    window = sums.stretch(first[owner] + begin, first[owner] + begin + length).view(np.int64)
                     yield {
-                        "digit": mix(np.repeat(digit, count).view(np.uint64) + window).view(np.int64), "content": window.view(np.int64),
-                        "doc_id": part.column("doc_id").to_numpy()[owner], "start": start, "windows": np.ones(len(start), np.int64),
+                        "digit": _joint(np.repeat(digit, count), window), "content": window,
+                        "doc_id": part.column("doc_id").to_numpy()[owner], "start": np.repeat(start, count) + step,
+                        "windows": np.ones(len(window), np.int64),
                     }
 
         return _sort_locally(parts())
@@ -194,34 +244,52 @@ def _compared(records: DataFrame) -> DataFrame:
 
 def _remove(tokens: Tokens, length: int, joiner: bytes):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in chunks(batch, "text"):
-                data, offsets = text_buffers(part.column("text"))
-                _, starts, ends, first = tokens(data, offsets)
-                runs = part.column("runs")
-                owner = np.repeat(np.arange(len(part)), runs.value_lengths().fill_null(0).to_numpy())
-                start, count = (runs.flatten().field(f).to_numpy() for f in ("start", "windows"))
-                change = np.zeros(first[-1] + 1, np.int64)
-                np.add.at(change, first[owner] + start, 1)
-                np.add.at(change, first[owner] + start + count - 1 + length, -1)
-                removed = np.cumsum(change)[:-1] > 0
-                kept, spans, gone = [], [], []
-                for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                    out = removed[a:b]
-                    gone.append(int(out.sum()))
-                    spans.append(int((np.diff(out.astype(np.int8), prepend=0) == 1).sum()))
-                    if joiner:
-                        kept.append(joiner.join(data[starts[i] : ends[i]].tobytes() for i in np.flatnonzero(~out) + a))
-                    else:
-                        kept.append(data[a:b][~out].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(first)), pa.array(gone, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-                    names=["doc_id", "n_tokens", "n_removed", "n_spans", "kept"],
-                )
+        for part in _unpacked(batches):
+            data, offsets = text_buffers(part.column("text"))
+            _, starts, ends, first = tokens(data, offsets)
+            runs = part.column("runs")
+            owner = np.repeat(np.arange(len(part)), runs.value_lengths().fill_null(0).to_numpy())
+            start, count = (runs.flatten().field(f).to_numpy() for f in ("start", "windows"))
+            change = np.zeros(first[-1] + 1, np.int64)
+            np.add.at(change, first[owner] + start, 1)
+            np.add.at(change, first[owner] + start + count - 1 + length, -1)
+            removed = np.cumsum(change)[:-1] > 0
+            kept, spans, gone = [], [], []
+            for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
+                out = removed[a:b]
+                gone.append(int(out.sum()))
+                spans.append(int((np.diff(out.astype(np.int8), prepend=0) == 1).sum()))
+                if joiner:
+                    kept.append(joiner.join(data[starts[i] : ends[i]].tobytes() for i in np.flatnonzero(~out) + a))
+                else:
+                    kept.append(data[a:b][~out].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(np.diff(first)), pa.array(gone, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
+                names=["doc_id", "n_tokens", "n_removed", "n_spans", "kept"],
+            )
 
     return remove
 
 
+def _packed(texts: DataFrame) -> DataFrame:
+    """Texts compressed for their way through a shuffle."""
+
+    def start():
+        packer = ZstdCompressor(level=3)
+        return lambda t: [pa.array([packer.compress(x.encode("utf-8", "replace")) for x in t.fill_null("").to_pylist()], pa.binary())]
+
+    return add_columns(texts, "text", "packed binary", start).drop("text")
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with ``packed`` unpacked to ``text``."""
+    unpacker = ZstdDecompressor()
+    for batch in batches:
+        for part in chunks(batch, "packed", CHUNK_BYTES // 4):
+            text = pa.array([unpacker.decompress(x) for x in part.column("packed").to_pylist()], pa.binary())
+            yield part.append_column("text", text)
+
+
 def _by_document(runs: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "digit")).alias("runs"))
 
@@ -234,9 +302,14 @@ def remove_repeats(documents: DataFrame, tokens: Tokens, length: int, joiner: by
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null")
-    compared = _compared(known.mapInArrow(_first_digits(tokens, length), RECORDS))
-    open_runs = _by_document(compared.where("not repeat"))
-    windows = known.join(open_runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_next_digits(tokens, length), RECORDS)
-    repeats = compared.where("repeat").unionAll(_compared(windows).where("repeat"))
+    packed = _packed(texts)
+    runs = _compared(known.mapInArrow(_first_digits(tokens, length), RECORDS))
+    open_texts = packed.join(_by_document(runs.where("not repeat")), "doc_id").select("doc_id", "packed", "runs")
+    stretches = open_texts.mapInArrow(_open_stretches(tokens, length), "doc_id long, start long, digit long, text binary")
+    stretches = materialize(stretches, "open-stretches")
+    shorter = _compared(stretches.mapInArrow(_further_digits(tokens, length), RECORDS))
+    still_open = stretches.join(_by_document(shorter.where("not repeat")), "doc_id").select("doc_id", "start", "text", "runs")
+    windows = _compared(still_open.mapInArrow(_last_digits(tokens, length), RECORDS))
+    repeats = runs.unionAll(shorter).unionAll(windows).where("repeat")
     schema = "doc_id long, n_tokens long, n_removed long, n_spans long, kept binary"
-    return texts.join(_by_document(repeats), "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(_remove(tokens, length, joiner), schema)
+    return packed.join(_by_document(repeats), "doc_id", "left").select("doc_id", "packed", "runs").mapInArrow(_remove(tokens, length, joiner), schema)
