@@ -26,6 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def _signer(words: int):
     return sign
 
 
+def _set_lister(words: int):
+    """The full shingle sets, as hashes."""
+
+    def sets(texts: pa.Array) -> list[pa.Array]:
+        found = shingle_sets(*text_buffers(texts), words)
+        ends = np.cumsum([0, *map(len, found)])
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(found).view(np.int64))]
+
+    return sets
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of successive rows of one region; the first and last row of a partition with b null."""
     last, names = None, ["region", "key", "a", "group_a", "b", "group_b"]
@@ -113,21 +125,10 @@ def _plausible(percent: int):
     return compare
 
 
-def _linked(common: np.ndarray | int, left: np.ndarray | int, right: np.ndarray | int, percent: int):
-    return 100 * common >= percent * (left + right - common)
-
-
-def _confirm_pairs(percent: int):
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate((x, y)))
-                keep.append(_linked(int((both[1:] == both[:-1]).sum()), len(x), len(y), percent))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return confirm
+def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets ``left`` and ``right`` are linked."""
+    both = F.size(F.array_intersect("left", "right"))
+    return pairs.where(both * (100 + percent) >= (F.size("left") + F.size("right")) * percent).select("a", "b")
 
 
 def _confirm_block(percent: int):
@@ -136,19 +137,20 @@ def _confirm_block(percent: int):
     def confirm(asking: pa.Table, members: pa.Table) -> pa.Table:
         links: list[tuple[int, int]] = []
         if len(members):
-            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in members["shingles"]]
-            sizes = np.array([len(s) for s in sets])
+            sets = members["shingles"].combine_chunks()
+            sizes, every = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
             group = members["component"].to_numpy()
-            owner, every = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+            owner = np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(every, kind="stable")
             owner, every = owner[order], every[order]
             for own, shingles in zip(asking["component"].to_pylist(), asking["shingles"], strict=True):
-                x = np.frombuffer(shingles.as_buffer(), np.uint64)
+                x = shingles.values.to_numpy()
                 low, high = np.searchsorted(every, x, "left"), np.searchsorted(every, x, "right")
                 count = high - low
                 at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
                 common = np.bincount(owner[at], minlength=len(sets))
-                links += [(own, int(g)) for g in np.unique(group[_linked(common, len(x), sizes, percent)]) if g != own]
+                linked = (100 + percent) * common >= percent * (len(x) + sizes)
+                links += [(own, int(g)) for g in np.unique(group[linked]) if g != own]
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return confirm
@@ -248,8 +250,7 @@ def near_duplicates(
     mates = materialize(_regions(trees.select("node", "tree", key.alias("key")), DEPTH), "regions")
 
     involved = broadcast_if_small(mates.select(F.col("node").alias("doc_id")).distinct(), "involved", BROADCAST_IDS)
-    to_sets = lambda: lambda t: [pa.array([s.tobytes() for s in shingle_sets(*text_buffers(t), words)], pa.binary())]
-    sets = add_columns(texts.join(involved, "doc_id"), "text", "shingles binary", to_sets)
+    sets = add_columns(texts.join(involved, "doc_id"), "text", "shingles array<long>", lambda: _set_lister(words))
     sets = materialize(sets.select(F.col("doc_id").alias("node"), "shingles").dropDuplicates(["node"]), "shingles")
 
     side = lambda table, value, name, node: table.select(F.col("node").alias(node), F.col(value).alias(name))
@@ -260,7 +261,7 @@ def near_duplicates(
         pairs = pairs.join(side(first, "signature", "left", "a"), "a").join(side(first, "signature", "right", "b"), "b")
         pairs = materialize(pairs.mapInArrow(_plausible(percent), "a long, b long"), "pairs")
         pairs = pairs.join(side(sets, "shingles", "left", "a"), "a").join(side(sets, "shingles", "right", "b"), "b")
-        groups = _merged(groups, pairs.mapInArrow(_confirm_pairs(percent), "a long, b long"))
+        groups = _merged(groups, _confirmed(pairs, percent))
         mates = materialize(mates.drop("component").join(groups, "node"), "grouped")
     groups = _merged(groups, _group_links(mates, sets, percent))
     found = nodes.join(groups, "node").select("digest", F.col("component").alias("component_id"))
