@@ -7,7 +7,8 @@
    neighbours are in different groups. Their links already join most of each group.
 4. What may still be linked are nodes of one region that are in different groups. Each
    node outside its region's main group is compared with the region's other nodes.
-   Regions with very many groups are cut at a deeper prefix first.
+   In regions with very many groups, only nodes that share one of their rarest shingles
+   are compared: linked sets always do (prefix filter), so no link is lost.
 
 A pair at the threshold shares a region of depth 4 in at least one of 16 trees with
 probability 0.99999. Nodes are dealt over blocks of bounded size, so no task holds a whole
@@ -22,7 +23,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,8 @@ NEIGHBOUR_TREES = 4
 BLOCK = 1024
 REQUESTS = 2000
 CROWD = 5000
+#: Shingles are counted in so many buckets, to tell rare ones from frequent ones.
+BUCKETS = 1 << 20
 #: Up to so many ids, texts are filtered by a broadcast, beyond it by a shuffle join.
 BROADCAST_IDS = 1_000_000
 #: Signatures that agree less than the threshold minus this, 4.4 deviations, aren't confirmed.
@@ -163,26 +165,63 @@ def _regions(trees: DataFrame, depth: int) -> DataFrame:
     return rows.join(shared.select("region"), "region")
 
 
-def _asking(mates: DataFrame) -> DataFrame:
+def _main_groups(mates: DataFrame) -> DataFrame:
+    """Regions with several groups: their number and the largest one."""
+    sizes = mates.groupBy("region", "component").agg(F.count("*").alias("n"))
+    regions = sizes.groupBy("region").agg(
+        F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main")
+    )
+    return materialize(regions.where("groups > 1"), "regions")
+
+
+def _requests(mates: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each node outside its region's main group, with every block of the region."""
+    outside = mates.join(regions, "region").where("component <> main")
+    blocks = mates.select("region", F.col("block").alias("asked")).distinct()
+    return outside.join(blocks, "region").select("node", "component", F.col("asked").alias("block")).distinct()
+
+
+def _rarest(sent, percent: int):
+    """One row per node and shingle of its prefix, the shingle as ``region``.
+
+    Linked sets have at least ``percent`` of either set in common, so in any order of all
+    shingles the first common one stands among the first ``100 - percent`` percent, plus one, of both.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sent.value
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shingles = batch.column("shingles")[row].values.to_numpy()
+                order = np.lexsort((shingles, counts[shingles & (BUCKETS - 1)]))
+                chosen = shingles[order[: len(shingles) + 1 - -(-len(shingles) * percent // 100)]]
+                same = [pa.array(np.full(len(chosen), batch.column(c)[row].as_py())) for c in ("node", "component", "block")]
+                yield pa.RecordBatch.from_arrays([pa.array(chosen), *same], names=["region", "node", "component", "block"])
+
+    return choose
+
+
+def _by_rare_shingles(mates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``mates`` in new regions, one per shingle, that any two linked nodes share."""
+    members = materialize(mates.select("node", "component", "block").distinct().join(sets, "node"), "crowded")
+    bucket = F.col("shingle").bitwiseAND(F.lit(BUCKETS - 1))
+    counted = members.select(F.explode("shingles").alias("shingle")).groupBy(bucket.alias("bucket")).count().toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    sent = mates.sparkSession.sparkContext.broadcast(counts)
+    schema = "region long, node long, component long, block long"
+    return materialize(members.mapInArrow(_rarest(sent, percent), schema), "rare-shingles")
+
+
+def _asking(mates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Which node has still to be compared with which block: ``node``, ``component``, ``block``."""
-    asked = []
-    rest = mates
-    for depth in range(DEPTH, KEY + 1):
-        if depth > DEPTH:
-            rest = rest.withColumn("region", F.xxhash64("tree", F.substring("key", 1, 4 * depth)))
-        sizes = rest.groupBy("region", "component").agg(F.count("*").alias("n"))
-        regions = sizes.groupBy("region").agg(
-            F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main")
-        )
-        regions = materialize(regions.where("groups > 1"), "regions")
-        crowded = F.col("groups") > CROWD if depth < KEY else F.lit(False)
-        outside = rest.join(regions.where(~crowded), "region").where("component <> main")
-        blocks = rest.select("region", F.col("block").alias("asked")).distinct()
-        asked.append(outside.join(blocks, "region").select("node", "component", F.col("asked").alias("block")).distinct())
-        if regions.where(crowded).isEmpty():
-            break
-        rest = materialize(rest.join(regions.where(crowded).select("region"), "region"), "crowded")
-    return materialize(reduce(DataFrame.unionAll, asked).distinct(), "asking")
+    regions = _main_groups(mates)
+    asked = _requests(mates, regions.where(F.col("groups") <= CROWD))
+    crowded = regions.where(F.col("groups") > CROWD).select("region")
+    if not crowded.isEmpty():
+        rare = _by_rare_shingles(mates.join(crowded, "region"), sets, percent)
+        asked = asked.unionAll(_requests(rare, _main_groups(rare))).distinct()
+    return materialize(asked, "asking")
 
 
 def _with_blocks(mates: DataFrame) -> DataFrame:
@@ -199,7 +238,7 @@ def _with_blocks(mates: DataFrame) -> DataFrame:
 def _group_links(mates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Confirmed links between groups that share a region: ``a``, ``b``."""
     mates = materialize(_with_blocks(mates), "blocks")
-    asking = _asking(mates)
+    asking = _asking(mates, sets, percent)
     turns = asking.groupBy("block").agg(F.ceil(F.count("*") / REQUESTS).cast("int").alias("turns"))
     turns = materialize(turns, "turns")
     asking = asking.join(turns, "block").withColumn("turn", F.pmod(F.xxhash64("node"), F.col("turns")).cast("int"))

@@ -1,5 +1,6 @@
 import random
 
+from gwaspark.llm import near_duplicates as module
 from gwaspark.llm.near_duplicates import near_duplicates
 
 
@@ -42,3 +43,20 @@ def test_groups_equal_brute_force(spark):
 
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_crowded_regions_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWD", 5)
+    shared, mates, sets = list(range(70)), [], []
+    for node in range(60):  # two successive nodes have 88 of 110 shingles in common, others 70
+        pair = [1000 * (node // 2 + 1) + i for i in range(18)]
+        own = [10**6 * (node + 1) + i for i in range(11)]
+        key = bytes(16) + node.to_bytes(4, "big") * 4  # all nodes part after the region's prefix
+        mates.append((7, 0, key, node, node))
+        sets.append((node, sorted(shared + pair + own)))
+    links = module._group_links(
+        spark.createDataFrame(mates, "region long, tree int, key binary, node long, component long"),
+        spark.createDataFrame(sets, "node long, shingles array<long>"),
+        80,
+    ).collect()
+    assert {(min(r), max(r)) for r in links} == {(node, node + 1) for node in range(0, 60, 2)}
