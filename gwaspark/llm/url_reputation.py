@@ -145,22 +145,26 @@ def outcomes_by_title(pages: DataFrame, documents: DataFrame, labels: DataFrame,
     """Label pages through the labelled documents that start with the page's title.
 
     Returns ``url`` and ``good`` for each page whose title opens at least one labelled
-    document; good is 1 if at least half of those documents have quality 1. Titles that
-    are shorter than ``characters`` must equal the whole document's start up to there.
+    document; good is 1 if at least half of those documents have quality 1. Of longer
+    titles the first ``characters`` count; shorter ones are compared over their own length.
     """
     squeeze = lambda text: F.substring(F.trim(F.regexp_replace(text, r"\s+", " ")), 1, characters)
     title = F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title", 1)
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         title = F.replace(title, F.lit(entity), F.lit(character))
-    openings = (
-        documents.select("doc_id", squeeze(F.substring("text", 1, 4 * characters)).alias("opening"))
+    titles = materialize(pages.select("url", squeeze(title).alias("opening")).where("opening <> ''"), "page-titles")
+    lengths = titles.select(F.length("opening").alias("length")).distinct()
+    sums = lambda good, n: (F.sum(good).alias("good"), F.sum(n).alias("n"))
+    starts = (
+        documents.select("doc_id", squeeze(F.regexp_extract("text", rf"^(?:\s*\S){{0,{characters}}}", 0)).alias("start"))
         .join(labels.where(F.col("quality").isNotNull()).select("doc_id", "quality"), "doc_id")
-        .groupBy("opening")
-        .agg((F.avg("quality") >= 0.5).cast("int").alias("good"))
-        .where(F.col("opening") != "")
+        .groupBy("start")
+        .agg(*sums("quality", F.lit(1)))
     )
-    return (
-        pages.select("url", squeeze(title).alias("opening"))
-        .join(materialize(openings, "labelled-openings"), "opening")
-        .select("url", "good")
+    openings = (
+        starts.join(F.broadcast(lengths), F.length("start") >= F.col("length"))
+        .groupBy(F.expr("substring(start, 1, length)").alias("opening"))
+        .agg(*sums("good", "n"))
+        .select("opening", (F.col("good") / F.col("n") >= 0.5).cast("int").alias("good"))
     )
+    return titles.join(materialize(openings, "labelled-openings"), "opening").select("url", "good")

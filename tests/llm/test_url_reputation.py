@@ -28,3 +28,14 @@ def test_bad_hosts_are_blocked_and_few_labels_say_little(spark):
 
 def test_empty_pages(spark):
     assert judged(spark, []) == {}
+
+
+def test_titles_of_any_length_find_the_documents_they_open(spark):
+    long = "A title that goes on for well over fifty characters, and then some"
+    titles = {"short": "Red  apples", "long": long, "whole": "Pears", "other": "Plums", "none": ""}
+    pages = spark.createDataFrame([(u, f"<title>{t}</title>") for u, t in titles.items()], "url string, html string")
+    texts = ["Red apples are ripe in autumn.", "Red apples\nkeep well.", "Red apples, again", long + " more", "Pears", "No plums"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 0), (2, 1), (3, 1), (4, 1), (5, 1)], "doc_id long, quality int")
+    found = r.outcomes_by_title(pages, documents, labels).collect()
+    assert sorted((row.url, row.good) for row in found) == [("long", 1), ("short", 0), ("whole", 1)]
