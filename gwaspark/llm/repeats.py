@@ -18,8 +18,12 @@ first, and only groups with several members are sorted on:
 3. What still differs is told apart by a last digit, a hash of the whole window: equal groups
    are exactly the repeated windows.
 
-Each task first sorts its own records, so of equal ones only the earliest is shuffled, and a
-passage that a third of all texts share is no hot group. Hashes have 128 bits together.
+Each task first sorts its own records and settles equal ones, so a passage that a third of all
+texts share is no hot group. Nor is a line shorter than a window, with other text around it:
+where a task sees many contents of one digit, the digit is known to differ. Only a few of them
+then meet the digit's other records, to tell them so; the rest are dealt out by content. Equal
+runs that don't meet that way are both open, and the next digits compare them. Hashes have 128
+bits together.
 
 Edge cases: null, empty and short texts keep everything. Rows that repeat an id are one
 document, whose windows don't repeat each other. Rows with a null id keep everything. Extra
@@ -41,8 +45,11 @@ from gwaspark.llm.tokens import BYTE_VALUES, Sums, mix, word_hashes, words
 from gwaspark.session import materialize
 
 RECORDS = "digit long, content long, doc_id long, start long, windows long, repeat boolean"
+SORTED = f"{RECORDS}, differs boolean"
 FIELDS = ("digit", "content", "doc_id", "start", "windows")
 SORTED_TOGETHER = 400_000
+#: So many contents of a digit, at least two, go from each local sort to where the digit is compared.
+WITNESSES = 8
 #: Orders of the first digit, and of the further ones.
 FIRST, FURTHER = (0,), (1, 2, 3)
 
@@ -105,6 +112,14 @@ def _sorted_repeats(records: dict[str, np.ndarray]) -> tuple[dict[str, np.ndarra
     return records, ~same_place
 
 
+def _differing(records: dict[str, np.ndarray]) -> np.ndarray:
+    """Which of the sorted records, without repeats, follow WITNESSES other contents of their digit."""
+    digit, content = records["digit"], records["content"]
+    starts = np.diff(digit, prepend=~digit[:1]) != 0
+    contents = np.cumsum(starts | (np.diff(content, prepend=~content[:1]) != 0))
+    return contents - contents[np.flatnonzero(starts)][np.cumsum(starts) - 1] >= WITNESSES
+
+
 def _batch(records: dict[str, np.ndarray], repeat: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*(pa.array(records[f]) for f in FIELDS), pa.array(repeat)], names=[*FIELDS, "repeat"])
 
@@ -117,9 +132,10 @@ def _sort_locally(parts: Iterator[dict[str, np.ndarray]]) -> Iterator[pa.RecordB
         records, repeat = _sorted_repeats({f: np.concatenate([h[f] for h in held]) for f in FIELDS})
         # A repeat is settled, so it gets a place of its own in the shuffle instead of its hot digit.
         spread = mix((records["doc_id"] * 1_000_003 + records["start"]).view(np.uint64)).view(np.int64)
+        differs = _differing(records) & ~repeat
         records["digit"] = np.where(repeat, spread, records["digit"])
         held.clear()
-        return _batch(records, repeat)
+        return _batch(records, repeat).append_column("differs", pa.array(differs))
 
     for part in parts:
         held.append(part)
@@ -210,17 +226,18 @@ def _last_digits(tokens: Tokens, length: int):
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats, and open records: those whose digit has other content too. Reads records in digit order."""
+    """Repeats, and open records: those whose digit has other content too. Reads records in the order of ``place``."""
     held: pa.Table | None = None
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        known = table["repeat"].to_numpy()
-        records, repeat = _sorted_repeats({f: table[f].to_numpy() for f in FIELDS} | {"known": known})
-        repeat |= records.pop("known")
+        known = {f: table[f].to_numpy() for f in ("repeat", "differs")}
+        records, repeat = _sorted_repeats({f: table[f].to_numpy() for f in FIELDS} | known)
+        repeat |= records.pop("repeat")
+        known_to_differ = records.pop("differs")
         digit, content = records["digit"], records["content"]
         first = np.flatnonzero(np.diff(digit, prepend=~digit[:1]) != 0)
         differs = np.minimum.reduceat(content, first) != np.maximum.reduceat(content, first)
-        keep = repeat | np.repeat(differs, np.diff(np.append(first, len(digit))))
+        keep = repeat | known_to_differ | np.repeat(differs, np.diff(np.append(first, len(digit))))
         return _batch({f: v[keep] for f, v in records.items()}, repeat[keep])
 
     for batch in batches:
@@ -228,8 +245,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         table = pa.Table.from_batches([batch])
         table = pa.concat_tables([held, table]) if held else table
-        digit = table["digit"].to_numpy()
-        last = int(np.searchsorted(digit, digit[-1], "left"))
+        place = table["place"].to_numpy()
+        last = int(np.searchsorted(place, place[-1], "left"))
         if last:
             yield settle(table.slice(0, last))
         held = table.slice(last)
@@ -238,7 +255,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compared(records: DataFrame) -> DataFrame:
-    together = records.repartition("digit").sortWithinPartitions("digit")
+    place = F.when(F.col("differs"), F.xxhash64("digit", "content")).otherwise(F.col("digit"))
+    together = records.repartition(place).withColumn("place", place).sortWithinPartitions("place")
     return materialize(together.mapInArrow(_compare, RECORDS), "repeats")
 
 
@@ -303,13 +321,13 @@ def remove_repeats(documents: DataFrame, tokens: Tokens, length: int, joiner: by
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = texts.where("doc_id is not null")
     packed = _packed(texts)
-    runs = _compared(known.mapInArrow(_first_digits(tokens, length), RECORDS))
+    runs = _compared(known.mapInArrow(_first_digits(tokens, length), SORTED))
     open_texts = packed.join(_by_document(runs.where("not repeat")), "doc_id").select("doc_id", "packed", "runs")
     stretches = open_texts.mapInArrow(_open_stretches(tokens, length), "doc_id long, start long, digit long, text binary")
     stretches = materialize(stretches, "open-stretches")
-    shorter = _compared(stretches.mapInArrow(_further_digits(tokens, length), RECORDS))
+    shorter = _compared(stretches.mapInArrow(_further_digits(tokens, length), SORTED))
     still_open = stretches.join(_by_document(shorter.where("not repeat")), "doc_id").select("doc_id", "start", "text", "runs")
-    windows = _compared(still_open.mapInArrow(_last_digits(tokens, length), RECORDS))
+    windows = _compared(still_open.mapInArrow(_last_digits(tokens, length), SORTED))
     repeats = runs.unionAll(shorter).unionAll(windows).where("repeat")
     schema = "doc_id long, n_tokens long, n_removed long, n_spans long, kept binary"
     return packed.join(_by_document(repeats), "doc_id", "left").select("doc_id", "packed", "runs").mapInArrow(_remove(tokens, length, joiner), schema)

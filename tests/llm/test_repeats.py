@@ -1,5 +1,7 @@
 import random
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from gwaspark.llm import repeats
@@ -44,6 +46,22 @@ def test_equals_brute_force(spark, tokens, length, split, joiner):
     assert {r.doc_id: (r.n_tokens, r.n_removed, bytes(r.kept)) for r in found} == brute_force(rows, length, split, joiner)
 
 
+def test_a_short_common_line_is_no_hot_group(spark):
+    draw = random.Random(8)
+    word = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    line, blocks = word(4), [word(9) for _ in range(5)]
+    texts = [f"{word(4)} {line} {draw.choice(blocks) if i % 3 else word(9)}" for i in range(400)]
+    rows = list(enumerate(texts))
+    batch = pa.RecordBatch.from_pylist([{"doc_id": i, "text": t} for i, t in rows])
+    met = Counter()
+    for records in repeats._first_digits(repeats.word_tokens, 6)(iter([batch])):
+        met.update(r["digit"] for r in records.to_pylist() if not r.get("differs"))
+    assert max(met.values()) < 20
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = repeats.remove_repeats(table, repeats.word_tokens, 6, b" ").collect()
+    assert {r.doc_id: (r.n_tokens, r.n_removed, bytes(r.kept)) for r in found} == brute_force(rows, 6, bytes.split, b" ")
+
+
 def test_repeated_ids_null_ids_and_empty_tables(spark):
     text = " ".join(map(str, range(50)))
     table = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
