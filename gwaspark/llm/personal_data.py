@@ -149,11 +149,17 @@ def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(values, pa.list_(pa.list_(pa.float32())))], names=["weights"])
 
 
-def train(documents: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id") -> Tagger:
-    """A model trained on about ``sample`` texts of ``documents``, chosen by a hash of the id."""
+def training_sample(documents: DataFrame, sample: int, id_column: str = "doc_id") -> DataFrame:
+    """About ``sample`` rows, chosen by a hash of the id, or of the text where the id is null."""
     share = min(1.0, sample / max(1, documents.count()))
-    chosen = documents.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = chosen.select(id_column, "text").repartition(1).sortWithinPartitions(id_column, "text")
+    chance = F.when(F.col(id_column).isNull(), F.xxhash64("text")).otherwise(F.xxhash64(id_column))
+    chosen = documents.where(F.pmod(chance, F.lit(1 << 30)) < int(share * (1 << 30)))
+    return chosen.select(id_column, "text").distinct()
+
+
+def train(documents: DataFrame, sample: int = SAMPLE, id_column: str = "doc_id") -> Tagger:
+    """A model trained on about ``sample`` texts of ``documents``."""
+    rows = training_sample(documents, sample, id_column).repartition(1).sortWithinPartitions(id_column, "text")
     found = rows.select("text").mapInArrow(_train, "weights array<array<float>>").first()
     model = Tagger(1 + 2 * len(KINDS))
     for (name, old), new in zip(model.weights.items(), found.weights, strict=True):

@@ -71,6 +71,12 @@ def test_model_adds_unusual_forms_and_keeps_patterns(spark):
     assert clean[4] == f"{texts[1]} [EMAIL] {texts[2]}"
 
 
+def test_rows_without_id_dont_all_enter_the_training_sample(spark):
+    rows = [(None, f"text {i}") for i in range(2000)] + [(None, "the same text")] * 2000
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert 0 < personal_data.training_sample(table, 100).count() < 200
+
+
 def main_text_of(html):
     model, page = main_text.trained_model(), main_text.Page(html)
     return main_text.page_text(page, main_text.consistent(page.parents, model.trees.odds(model.features(page))))
