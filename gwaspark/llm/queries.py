@@ -7,8 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwaspark.llm import bpe, decontamination, main_text, near_duplicates, personal_data, quality, repeats, topk_search, url_reputation
-
+from gwaspark.llm import (
+    bpe,
+    decontamination,
+    main_text,
+    manifest,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeats,
+    resampling,
+    topk_search,
+    url_reputation,
+)
+
+ROW_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
@@ -97,3 +111,32 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Remove from every document each word of a 20-word passage that also starts earlier."""
     removed = repeats.remove_repeats(_table(spark, root, "documents"), repeats.word_tokens, 20, b" ")
     return removed.select("doc_id", F.col("n_tokens").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents, preferring those whose words are like the benchmark's."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digest and proof of every document, checked again after the texts of a fifth were put in lower case."""
+    documents = _table(spark, root, "documents").select(*ROW_FIELDS)
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.row_digest(*map(F.col, ROW_FIELDS[:-1]), lowered))
+    rows = documents.select("doc_id", "source", manifest.row_digest(*map(F.col, ROW_FIELDS)).alias("digest"), changed.alias("changed"))
+    proven = manifest.prove(rows)
+    return proven.select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        F.get("roots", 0).alias("subroot"),
+        F.get("roots", 1).alias("root"),
+        F.sha2(manifest.proof_text(F.col("proof")).cast("binary"), 256).alias("proof_sha256"),
+        manifest.fold(F.coalesce("changed", "digest"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document's tokens stand in training sequences of 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    made = packing.pieces(_table(spark, root, "documents"), vocabulary)
+    return packing.pack(made.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
