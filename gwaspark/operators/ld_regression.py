@@ -148,6 +148,15 @@ def jackknife_se(values: Column, n_blocks: Column) -> Column:
     return F.when(F.count(values) == F.count(F.lit(1)), F.sqrt((n_blocks - F.lit(1)) * F.var_pop(values)))
 
 
+def free_deletes(blocks: DataFrame) -> DataFrame:
+    """Per (study, block): the full free-intercept fit and the one without the block, from sums with totals."""
+    h, a = solve_free(*[F.col(f"t_{c}") for c in SUMS])
+    hd, ad = solve_free(*[_minus(c) for c in SUMS])
+    return blocks.select(
+        "study", "block", "n_blocks", h.alias("h2"), a.alias("intercept"), hd.alias("h2_delete"), ad.alias("intercept_delete")
+    )
+
+
 def fit_free(design: Design, sel: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Free-intercept fit. Returns ``(jackknife, last_weights_estimates)``.
 
@@ -155,12 +164,7 @@ def fit_free(design: Design, sel: Column | None = None) -> tuple[DataFrame, Data
     ``intercept`` and that block's ``h2_delete`` and ``intercept_delete``.
     """
     w_est, blocks = iterate(design, start_estimates(design, sel), fixed=False, sel=sel)
-    h, a = solve_free(*[F.col(f"t_{c}") for c in SUMS])
-    hd, ad = solve_free(*[_minus(c) for c in SUMS])
-    jk = blocks.select(
-        "study", "block", "n_blocks", h.alias("h2"), a.alias("intercept"), hd.alias("h2_delete"), ad.alias("intercept_delete")
-    )
-    return jk, w_est
+    return free_deletes(blocks), w_est
 
 
 def fit_fixed(design: Design, intercept: Column) -> tuple[DataFrame, DataFrame]:

@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwaspark.functions.normal import liability_factor
+from gwaspark.operators import alleles as al
 from gwaspark.operators import ld_regression as lr
 from gwaspark.operators import lookup as lk
 from gwaspark.operators import munge as mg
 from gwaspark.operators import partitioned as pt
 from gwaspark.operators import qc
 from gwaspark.operators import regression_input as ri
+from gwaspark.operators.by_chromosome import h2_by_chromosome
 from gwaspark.plans.munging import munged, study_qc_rows
 from gwaspark.session import materialize, work_dir
 from gwaspark.sources import sinks
@@ -455,6 +457,30 @@ def gwas_to_enrichment_query(spark: SparkSession, root: str) -> DataFrame:
     return fit.results(pt.annot_overlap(t.snp_annot()))
 
 
+def h2_by_chromosome_query(spark: SparkSession, root: str) -> DataFrame:
+    """Heritability of every association study, split over the chromosomes."""
+    t = Tables(spark, root)
+    rows = ri.merge_ld(gwas_sumstats(t), t.ld_scores(), t.ld_weights(), SINGLE).withColumnRenamed("base", "l")
+    capped = materialize(pt.capped_rows(materialize(ri.valid_regression_rows(rows), "merged")), "capped")
+    chrom_m = t.annot_counts().where("annot = 'base'").groupBy(F.col("chrom").alias("CHR")).agg(F.sum("m").alias("m"))
+    return h2_by_chromosome(capped, chrom_m)
+
+
+def align_text_sumstats_query(spark: SparkSession, root: str) -> DataFrame:
+    """Text sumstats with every Z score turned to the allow-list's alleles."""
+    t = Tables(spark, root)
+    return al.aligned(al.classify(parse_sumstats(t.sumstats_files(), ("A1", "A2"))[0], t.hm3_snps(alleles=True)))
+
+
+def align_text_sumstats_job(spark: SparkSession, sumstats_lines_path: str, snp_list_path: str, out_dir: str) -> DataFrame:
+    """Write the aligned sumstats per study, the rejected files, and per file the rows dropped for their alleles."""
+    sumstats, rejects, _ = parse_sumstats(scan_sumstats_files(spark, sumstats_lines_path), ("A1", "A2"))
+    classified = materialize(al.classify(sumstats, scan_snp_list(spark, snp_list_path, alleles=True)), "classified")
+    sinks.write_table(rejects, f"{out_dir}/rejects")
+    sinks.write_table(al.drop_log(classified), f"{out_dir}/allele_log")
+    return spark.read.parquet(sinks.write_table(al.aligned(classified), f"{out_dir}/sumstats"))
+
+
 def study_h2_report_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     qc_rows = study_qc_rows(t).select("study_id", "n_read", "n_kept", "lambda_gc", "low_mean")

@@ -13,6 +13,8 @@ gathered into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +44,8 @@ def _bad_number(value: Column) -> Column:
     return ~_missing(value) & ~value.rlike(NUMBER_PATTERN)
 
 
-def split_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """Each line with its fields and its file's header positions of SNP, Z and N.
+def split_lines(lines: DataFrame, more: tuple[str, ...] = ()) -> tuple[DataFrame, bool]:
+    """Each line with its fields and its file's header positions of SNP, Z, N and ``more``.
 
     Also returns whether the per-file header table was small enough to broadcast.
     """
@@ -53,7 +55,7 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
     header = parsed.where(F.col("line_no") == 0).select(
         "file_name",
         F.size("fields").alias("n_fields"),
-        *[F.array_position("fields", name).cast("int").alias(f"i_{name}") for name in REQUIRED],
+        *[F.array_position("fields", name).cast("int").alias(f"i_{name}") for name in (*REQUIRED, *more)],
     )
     # One row per file: broadcast after a size check, so lines are never shuffled to meet their header.
     stored = materialize(header, "headers")
@@ -61,16 +63,14 @@ def split_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
     return parsed.join(F.broadcast(stored) if small else stored, "file_name", "left"), small
 
 
-def file_verdicts(split: DataFrame) -> DataFrame:
+def file_verdicts(split: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """One row per file: its line count and rejection reason (null when accepted)."""
     data = F.col("line_no") > 0
     bad_count = data & (F.size("fields") != F.col("n_fields"))
     bad_value = data & (
         _bad_number(_field(F.col("fields"), F.col("i_Z"))) | _bad_number(_field(F.col("fields"), F.col("i_N")))
     )
-    has_columns = F.coalesce(
-        (F.col("i_SNP") > 0) & (F.col("i_Z") > 0) & (F.col("i_N") > 0), F.lit(False)
-    )
+    has_columns = F.coalesce(F.least(*[F.col(f"i_{name}") for name in (*REQUIRED, *more)]) > 0, F.lit(False))
     agg = split.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.bool_or(has_columns).alias("_has_columns"),
@@ -89,7 +89,7 @@ def sumstats_file_rejects(lines: DataFrame) -> DataFrame:
     return file_verdicts(split_lines(lines)[0]).where(F.col("reason").isNotNull())
 
 
-def _bound_rows(split: DataFrame, accepted: DataFrame) -> DataFrame:
+def _bound_rows(split: DataFrame, accepted: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     fields = F.col("fields")
 
     def value(name: str) -> Column:
@@ -106,32 +106,36 @@ def _bound_rows(split: DataFrame, accepted: DataFrame) -> DataFrame:
             value("SNP").alias("SNP"),
             value("Z").try_cast("double").alias("Z"),
             value("N").try_cast("double").alias("N"),
+            *[value(name).alias(name) for name in more],
         )
     )
 
 
-def parse_sumstats(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_sumstats(lines: DataFrame, more: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Returns ``(sumstats, rejects, file_log)``.
 
     ``sumstats``: ``study, SNP, Z, N`` from accepted files, rows with a
     missing SNP, Z or N dropped, and per (study, SNP) the first line kept.
+    Columns named in ``more``, such as the alleles, are required like the others and
+    come last, after the row's ``file_name``.
     ``file_log``: per accepted file, lines read, dropped as incomplete and
     dropped as repeated SNPs.
     """
-    split, small = split_lines(lines)
-    verdicts = file_verdicts(split)
+    split, small = split_lines(lines, more)
+    verdicts = file_verdicts(split, more)
     # Accepted files all have a header, so the header count bounds them too.
     accepted = verdicts.where(F.col("reason").isNull()).select("file_name")
     accepted = F.broadcast(accepted) if small else accepted
-    rows = _bound_rows(split, accepted)
-    complete = rows.where(F.col("SNP").isNotNull() & F.col("Z").isNotNull() & F.col("N").isNotNull())
+    rows = _bound_rows(split, accepted, more)
+    incomplete = reduce(Column.__or__, [F.col(name).isNull() for name in (*REQUIRED, *more)])
+    complete = rows.where(~incomplete)
     w = Window.partitionBy("study", "SNP").orderBy("line_no", "file_name")
     ranked = complete.withColumn("_rank", F.row_number().over(w))
     kept = ranked.where(F.col("_rank") == 1)
-    sumstats = kept.select("study", "SNP", "Z", "N")
+    sumstats = kept.select("study", "SNP", "Z", "N", *(["file_name", *more] if more else []))
     read = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_read"),
-        F.count_if(F.col("SNP").isNull() | F.col("Z").isNull() | F.col("N").isNull()).alias("n_incomplete"),
+        F.count_if(incomplete).alias("n_incomplete"),
     )
     repeated = ranked.groupBy("file_name").agg(F.count_if(F.col("_rank") > 1).alias("n_repeated"))
     log = (

@@ -35,6 +35,7 @@ VARIANT_INDEX_SCHEMA = {
     "position_b37": "bigint",
 }
 SNP_LIST_SCHEMA = {"SNP": "string"}
+SNP_ALLELES_SCHEMA = {"SNP": "string", "A1": "string", "A2": "string"}
 MANIFEST_SCHEMA = {"line_no": "bigint", "path": "string"}
 TRAITS_SCHEMA = {
     "study_id": "string",
@@ -88,13 +89,13 @@ def scan_variant_index(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, VARIANT_INDEX_SCHEMA, "variant index")
 
 
-def scan_snp_list(spark: SparkSession, path: str) -> DataFrame:
-    """SNP allow-list. Parquet, or tab-separated text with a header (other columns ignored)."""
+def scan_snp_list(spark: SparkSession, path: str, alleles: bool = False) -> DataFrame:
+    """SNP allow-list, on request with its alleles. Parquet, or tab-separated text with a header (other columns ignored)."""
     if path.endswith(".parquet") or path.endswith(".parquet/"):
         df = spark.read.parquet(path)
     else:
         df = spark.read.options(header=True, sep="\t").csv(path)
-    return conform(df, SNP_LIST_SCHEMA, "snp list")
+    return conform(df, SNP_ALLELES_SCHEMA if alleles else SNP_LIST_SCHEMA, "snp list")
 
 
 def scan_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -156,8 +157,8 @@ class Tables:
     def variant_lookup(self) -> DataFrame:
         return scan_variant_index(self.spark, self.path("variant_lookup"))
 
-    def hm3_snps(self) -> DataFrame:
-        return scan_snp_list(self.spark, self.path("hm3_snps"))
+    def hm3_snps(self, alleles: bool = False) -> DataFrame:
+        return scan_snp_list(self.spark, self.path("hm3_snps"), alleles)
 
     def study_manifest(self) -> DataFrame:
         return scan_manifest(self.spark, self.path("study_manifest"))
