@@ -4,27 +4,28 @@ Model: ``E[chi^2] = a + sum_c b_c * X_c`` with ``X_c = N * l_c / SM`` and ``SM``
 the summed M of the kept annotations; ``tau_c = b_c / SM`` and
 ``h2_c = tau_c * M_c``. One weighted fit with ``w(h0, a0 = 1)``.
 
-Executors reduce the SNP rows to the normal equations of each (study, block):
-the upper triangle of ``X'WX`` and ``X'Wy`` as native sums over a fixed
-number of array slots (the panel's annotation count). Only those rows, at most
-``n_blocks`` per study, reach a grouped pandas solve, which returns the full
-coefficients and each leave-one-block-out refit. Everything after the solve
+Executors reduce each batch of SNP rows to the normal equations of the studies and
+blocks in it, ``X'WX`` and ``X'Wy``, by matrix products. Only those sums reach a
+grouped pandas solve, which adds them up and returns the full coefficients and
+each leave-one-block-out refit. Everything after the solve
 (standard errors, covariance, overlap, enrichment) is Spark SQL again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql import types as T
 
 from gwaspark.operators.ld_regression import BROADCAST_MAX_STUDIES, regression_weight
 from gwaspark.operators.regression_input import apply_cap, chisq_caps, jackknife_blocks
 from gwaspark.session import materialize
-from gwaspark.sources.tables import ANNOTATIONS
+from gwaspark.sources.tables import annotation_columns, quoted
 
 SOLVED_SCHEMA = T.StructType(
     [
@@ -35,26 +36,51 @@ SOLVED_SCHEMA = T.StructType(
 )
 
 
-def _tri_pairs(k: int) -> list[tuple[int, int]]:
-    return [(i, j) for i in range(k) for j in range(i, k)]
+def _grouped(batch: pa.RecordBatch, keys: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+    """An example row and all rows of each combination of ``keys`` in a batch."""
+    codes = [np.unique(batch.column(k).to_numpy(zero_copy_only=False), return_inverse=True)[1] for k in keys]
+    order = np.lexsort(codes)
+    changed = np.any([np.diff(c[order]) != 0 for c in codes], axis=0) if len(order) > 1 else np.empty(0, bool)
+    for rows in np.split(order, np.flatnonzero(changed) + 1):
+        if len(rows):
+            yield int(rows[0]), rows
+
+
+def _matrix(column: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """Equally long arrays of numbers as a matrix; missing numbers are 0."""
+    taken = column.take(pa.array(rows))
+    return taken.flatten().fill_null(0.0).to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+
 
+def _numbers(column: pa.Array, rows: np.ndarray) -> np.ndarray:
+    """Numbers of some rows; missing ones are NaN."""
+    return column.to_numpy(zero_copy_only=False).astype(float)[rows]
 
-def normal_equation_sums(rows: DataFrame, width: int, by: list[str]) -> DataFrame:
-    """Per ``by`` group: ``xtwx`` (upper triangle of X'WX, row-major) and ``xtwy``, over ``width + 1`` regressors.
 
-    ``rows`` has ``w``, ``y`` and ``X`` (array of the kept regressors; missing slots count as 0).
+def normal_equation_sums(rows: DataFrame) -> DataFrame:
+    """Partial sums of the normal equations by study and block: ``xtwx`` (by rows) and ``xtwy``.
+
+    ``rows`` has ``study, block, n_annots``, the weight ``w``, the response ``y`` and the
+    regressors ``X``; the first coefficient is the intercept. Each Arrow batch gives one
+    matrix product for every study and block in it, for any number of annotations.
     """
-    v = [F.lit(1.0)] + [F.coalesce(F.get(F.col("X"), i), F.lit(0.0)) for i in range(width)]
-    w, y = F.col("w"), F.col("y")
-    pairs = _tri_pairs(width + 1)
-    aggs = [F.sum(w * v[i] * v[j]).alias(f"_s{i}_{j}") for i, j in pairs]
-    aggs += [F.sum(w * v[i] * y).alias(f"_t{i}") for i in range(width + 1)]
-    summed = rows.groupBy(*by).agg(*aggs)
-    return summed.select(
-        *by,
-        F.array(*[F.col(f"_s{i}_{j}") for i, j in pairs]).alias("xtwx"),
-        F.array(*[F.col(f"_t{i}") for i in range(width + 1)]).alias("xtwy"),
-    )
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, xtwx, xtwy = [], [], []
+            for example, group in _grouped(batch, ["study", "block"]):
+                x = _matrix(batch.column("X"), group)
+                x = np.column_stack([np.ones(len(group)), x])
+                weighted = x.T * _numbers(batch.column("w"), group)
+                first.append(example)
+                xtwx.append((weighted @ x).ravel())
+                xtwy.append(weighted @ _numbers(batch.column("y"), group))
+            keys = [batch.column(k).take(pa.array(first, pa.int64())) for k in ("study", "block", "n_annots")]
+            sums = [pa.array(s, pa.list_(pa.float64())) for s in (xtwx, xtwy)]
+            yield pa.RecordBatch.from_arrays(keys + sums, names=["study", "block", "n_annots", "xtwx", "xtwy"])
+
+    ddl = "study string, block int, n_annots int, xtwx array<double>, xtwy array<double>"
+    return rows.select("study", "block", "n_annots", "w", "y", "X").mapInArrow(multiply, ddl)
 
 
 def _solved(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -65,21 +91,16 @@ def _solved(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.linalg.solve(a, b)
 
 
-def _solve_group(width: int, intercept: float | None = None):
-    k = width + 1
-    iu = np.triu_indices(k)
-
+def _solve_group(intercept: float | None = None):
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         study = pdf["study"].iloc[0]
         p = int(pdf["n_annots"].iloc[0]) + 1
-        nb = len(pdf)
-        xtwx = np.stack(pdf["xtwx"].to_numpy()).astype(float)
-        xtwy = np.stack(pdf["xtwy"].to_numpy()).astype(float)
-        blocks = np.zeros((nb, k, k))
-        blocks[:, iu[0], iu[1]] = xtwx
-        blocks = blocks + np.transpose(np.triu(blocks, 1), (0, 2, 1))
-        a_blocks = blocks[:, :p, :p]
-        b_blocks = xtwy[:, :p]
+        numbers, at = np.unique(pdf["block"].to_numpy(), return_inverse=True)
+        nb = len(numbers)
+        a_blocks, b_blocks = np.zeros((nb, p, p)), np.zeros((nb, p))
+        for block, xtwx, xtwy in zip(at, pdf["xtwx"], pdf["xtwy"], strict=True):
+            a_blocks[block] += np.reshape(xtwx, (p, p))
+            b_blocks[block] += xtwy
         a_tot = a_blocks.sum(axis=0)
         b_tot = b_blocks.sum(axis=0)
 
@@ -93,7 +114,7 @@ def _solve_group(width: int, intercept: float | None = None):
         full = fit(a_tot, b_tot)
         deletes = [fit(a_tot - a_blocks[i], b_tot - b_blocks[i]) for i in range(nb)]
         coefs = [full, *deletes]
-        out_blocks = [-1] + [int(b) for b in pdf["block"].to_numpy()]
+        out_blocks = [-1, *numbers.tolist()]
         return pd.DataFrame(
             {
                 "study": [study] * (nb + 1),
@@ -129,7 +150,7 @@ def study_terms(capped: DataFrame) -> DataFrame:
 
 
 def fit_partitioned(
-    capped: DataFrame, width: int = len(ANNOTATIONS), intercept: float | None = None
+    capped: DataFrame, intercept: float | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Returns ``(solved, terms)``: ``solved`` has ``study, block, coef`` (block -1 is the full fit)."""
     terms = materialize(study_terms(capped), "terms", small=True)
@@ -147,8 +168,7 @@ def fit_partitioned(
             F.col("h0"), F.lit(1.0 if intercept is None else float(intercept)), F.aggregate(scaled, F.lit(0.0), lambda acc, v: acc + v), F.col("w_ld")
         ).alias("w"),
     )
-    sums = normal_equation_sums(rows, width, ["study", "block", "n_annots"])
-    solved = sums.groupBy("study").applyInPandas(_solve_group(width, intercept), SOLVED_SCHEMA)
+    solved = normal_equation_sums(rows).groupBy("study").applyInPandas(_solve_group(intercept), SOLVED_SCHEMA)
     return solved, terms
 
 
@@ -220,6 +240,8 @@ def total_deletes(coefs: DataFrame) -> DataFrame:
 def jackknife_cov(solved: DataFrame, terms: DataFrame) -> DataFrame:
     """Per study and ordered annotation pair: ``(B - 1) * covar_pop`` over blocks of the delete taus.
 
+    Null unless every leave-one-block-out refit has a value, like the standard errors.
+
     Pairs come from the annotation index arrays (C^2 per block, C is the
     annotation count), not from joining rows.
     """
@@ -233,26 +255,27 @@ def jackknife_cov(solved: DataFrame, terms: DataFrame) -> DataFrame:
     cov = pairs.groupBy("study", "i", "j").agg(
         F.first(F.get(F.col("annots"), F.col("i"))).alias("annot_i"),
         F.first(F.get(F.col("annots"), F.col("j"))).alias("annot_j"),
-        ((F.max("n_blocks") - F.lit(1)) * F.covar_pop(tau_i, tau_j)).alias("cov"),
+        F.when(F.count(tau_i + tau_j) == F.count(F.lit(1)), (F.max("n_blocks") - F.lit(1)) * F.covar_pop(tau_i, tau_j)).alias("cov"),
     )
     return cov.select("study", "annot_i", "annot_j", "cov")
 
 
 def annot_overlap(snp_annot: DataFrame, annotations: list[str] | None = None) -> DataFrame:
     """SNPs shared by each ordered annotation pair (diagonal: sizes) and all SNPs, in one pass."""
-    names = list(annotations or ANNOTATIONS)
-    pairs = _tri_pairs(len(names))
-    aggs = [F.sum(F.col(names[i]).cast("bigint") * F.col(names[j]).cast("bigint")).alias(f"o{i}_{j}") for i, j in pairs]
-    wide = snp_annot.agg(*aggs, F.count(F.lit(1)).alias("n_total"))
-    entries = []
-    for i, j in pairs:
-        entries.append(f"'{names[i]}', '{names[j]}', o{i}_{j}")
-        if i != j:
-            entries.append(f"'{names[j]}', '{names[i]}', o{i}_{j}")
-    stack = f"stack({len(entries)}, {', '.join(entries)}) AS (annot_i, annot_j, n_overlap)"
-    return wide.selectExpr(stack, "n_total").select(
-        "annot_i", "annot_j", F.coalesce("n_overlap", F.lit(0)).cast("bigint").alias("n_overlap"), "n_total"
-    )
+    names = list(annotations or annotation_columns(snp_annot))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared, n = np.zeros((len(names), len(names))), 0
+        for batch in batches:
+            # Counts stay exact in doubles.
+            member = np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns]).astype(float)
+            shared, n = shared + member.T @ member, n + batch.num_rows
+        pairs = [pa.array(np.repeat(names, len(names)), pa.string()), pa.array(names * len(names), pa.string())]
+        counts = [pa.array(shared.ravel().astype(np.int64)), pa.array(np.full(shared.size, n))]
+        yield pa.RecordBatch.from_arrays(pairs + counts, names=["annot_i", "annot_j", "n_overlap", "n_total"])
+
+    counted = snp_annot.select(*[F.col(quoted(a)).alias(f"a{i}") for i, a in enumerate(names)]).mapInArrow(count, "annot_i string, annot_j string, n_overlap long, n_total long")
+    return counted.groupBy("annot_i", "annot_j").agg(F.sum("n_overlap").alias("n_overlap"), F.sum("n_total").alias("n_total"))
 
 
 def overlap_enrichment(coefs: DataFrame, terms: DataFrame, overlap: DataFrame) -> DataFrame:
@@ -306,34 +329,34 @@ def coefficient_table(estimates: DataFrame) -> DataFrame:
     )
 
 
-def ld_condition_numbers(assembled: DataFrame, width: int = len(ANNOTATIONS)) -> DataFrame:
-    """Per study: ``sqrt(max / min eigenvalue)`` of ``L'L`` over the kept, unscaled LD scores."""
-    rows = assembled.select("study", F.lit(1.0).alias("w"), F.lit(0.0).alias("y"), F.col("ld").alias("X"), F.size("annots").alias("n_annots"))
-    sums = normal_equation_sums(rows, width, ["study", "n_annots"])
-    return sums.select("study", F.col("n_annots").cast("int").alias("n_annots"), _condition_number(width)(F.col("xtwx"), F.col("n_annots")).alias("condition_number")).withColumn(
-        "flagged", F.col("condition_number") > F.lit(1e5)
-    )
-
+def ld_condition_numbers(assembled: DataFrame) -> DataFrame:
+    """Per study: the ratio of the largest to the smallest singular value of its kept, unscaled LD scores.
 
-def _condition_number(width: int):
-    k = width + 1
-    iu = np.triu_indices(k)
-
-    @pandas_udf("double")
-    def cond(xtwx: pd.Series, n_annots: pd.Series) -> pd.Series:
-        out = []
-        for tri, c in zip(xtwx, n_annots):
-            m = np.zeros((k, k))
-            m[iu] = np.asarray(tri, dtype=float)
-            m = m + np.triu(m, 1).T
-            sub = m[1 : int(c) + 1, 1 : int(c) + 1]
-            if sub.size == 0:
-                out.append(None)
-                continue
-            eig = np.linalg.eigvalsh(sub)
-            # The sums are of squares, so an eigenvalue at their rounding level is a zero.
-            out.append(float(np.sqrt(eig.max() / eig.min())) if eig.min() > 1e-15 * len(sub) * eig.max() else None)
-        return pd.Series(out, dtype="float64")
-
-    return cond
+    Every batch is reduced to its triangular QR factor, and a study's factors to one. The
+    scores are never squared, so large ratios keep their digits; only scores that depend on
+    each other up to rounding give null.
+    """
 
+    def reduce_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, factors = [], []
+            for example, group in _grouped(batch, ["study"]):
+                scores = _matrix(batch.column("ld"), group)
+                first.append(example)
+                factors.append((np.linalg.qr(scores, mode="r") if scores.size else scores).ravel())
+            keys = [batch.column(k).take(pa.array(first, pa.int64())) for k in ("study", "n_annots")]
+            yield pa.RecordBatch.from_arrays([*keys, pa.array(factors, pa.list_(pa.float64()))], names=["study", "n_annots", "factor"])
+
+    rows = assembled.select("study", F.size("annots").alias("n_annots"), "ld")
+    factors = rows.mapInArrow(reduce_rows, "study string, n_annots int, factor array<double>")
+    ratios = factors.groupBy("study").applyInPandas(_condition, "study string, n_annots int, condition_number double")
+    return ratios.withColumn("flagged", F.col("condition_number") > F.lit(1e5))
+
+
+def _condition(pdf: pd.DataFrame) -> pd.DataFrame:
+    n, ratio = int(pdf["n_annots"].iloc[0]), None
+    if n:
+        values = np.linalg.svd(np.concatenate([np.reshape(f, (-1, n)) for f in pdf["factor"]]), compute_uv=False)
+        if len(values) == n and values[-1] > 8 * n * np.finfo(float).eps * values[0]:
+            ratio = values[0] / values[-1]
+    return pd.DataFrame({"study": [pdf["study"].iloc[0]], "n_annots": [n], "condition_number": pd.Series([ratio], dtype=float)})

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gwaspark.session import materialize
-from gwaspark.sources.tables import ANNOTATIONS
+from gwaspark.operators.ld_regression import BROADCAST_MAX_STUDIES
+from gwaspark.session import broadcast_if_small, materialize
+from gwaspark.sources.tables import annotation_columns, quoted
 
 DEFAULT_BLOCKS = 200
 MIN_SNPS_PER_BLOCK = 1_000
@@ -33,7 +34,7 @@ def finite(c: Column) -> Column:
 
 def merge_ld(sumstats: DataFrame, ld_scores: DataFrame, ld_weights: DataFrame, annotations: list[str]) -> DataFrame:
     """Inner joins on SNP with the LD scores and the weight LD scores."""
-    scores = ld_scores.select("SNP", "CHR", "BP", *annotations)
+    scores = ld_scores.select("SNP", "CHR", "BP", *map(quoted, annotations))
     weights = ld_weights.select("SNP", "w_ld")
     return sumstats.join(scores, "SNP", "inner").join(weights, "SNP", "inner")
 
@@ -46,13 +47,13 @@ def valid_regression_rows(merged: DataFrame) -> DataFrame:
 def score_ranges(rows: DataFrame, annotations: list[str]) -> DataFrame:
     """Per (study, annotation): min and max LD score over the study's rows."""
     aggs = []
-    for a in annotations:
-        aggs += [F.min(a).alias(f"min_{a}"), F.max(a).alias(f"max_{a}")]
+    for i, a in enumerate(annotations):
+        aggs += [F.min(quoted(a)).alias(f"min_{i}"), F.max(quoted(a)).alias(f"max_{i}")]
     wide = rows.groupBy("study").agg(*aggs)
-    stack = ", ".join(f"'{a}', {i}, min_{a}, max_{a}" for i, a in enumerate(annotations))
-    return wide.selectExpr(
-        "study", f"stack({len(annotations)}, {stack}) AS (annot, idx, min_score, max_score)"
-    )
+    stack = ", ".join(f"{i}, min_{i}, max_{i}" for i in range(len(annotations)))
+    ranges = wide.selectExpr("study", f"stack({len(annotations)}, {stack}) AS (idx, min_score, max_score)")
+    names = F.array(*map(F.lit, annotations))
+    return ranges.select("study", F.get(names, F.col("idx")).alias("annot"), "idx", "min_score", "max_score")
 
 
 def constant_annotations(rows: DataFrame, annot_counts: DataFrame, annotations: list[str]) -> DataFrame:
@@ -95,16 +96,18 @@ def assemble(
 ) -> DataFrame:
     """Regression rows: ``study, SNP, CHR, BP, Z, N, w_ld, annots, ld, m``; constant annotations dropped per study.
 
-    ``sumstats`` has ``study, SNP, Z, N``. A study with no annotation left keeps
+    ``sumstats`` has ``study, SNP, Z, N``; without ``annotations`` all of the LD scores' are
+    taken. A study with no annotation left keeps
     its rows with empty arrays and is reported as not fittable downstream.
     """
-    annotations = list(annotations or ANNOTATIONS)
+    annotations = list(annotations or annotation_columns(ld_scores))
     # Stored once: the rows feed both the per-study constant check and the join back.
     rows = materialize(valid_regression_rows(merge_ld(sumstats, ld_scores, ld_weights, annotations)), "merged")
     kept = kept_annotations(constant_annotations(rows, annot_counts, annotations))
-    scores = F.array(*[F.col(a) for a in annotations])
-    joined = rows.join(kept, "study", "inner")
-    ld = F.transform(F.col("_idx"), lambda i: F.element_at(scores, i + 1))
+    places = F.sequence(F.lit(0), F.lit(len(annotations) - 1))
+    kept = kept.withColumn("_keep", F.transform(places, lambda i: F.array_contains("_idx", i))).drop("_idx")
+    joined = rows.join(broadcast_if_small(kept, "kept", BROADCAST_MAX_STUDIES), "study", "inner")
+    ld = F.filter(F.array(*map(quoted, annotations)), lambda _, i: F.get("_keep", i))
     return joined.select(
         "study", "SNP", "CHR", "BP", "Z", "N", "w_ld", "annots", ld.alias("ld"), "m"
     )
@@ -147,17 +150,19 @@ def chisq_caps(rows: DataFrame, chisq_max: float | None = None) -> DataFrame:
     return agg.select("study", "max_n", cap.alias("chisq_max"))
 
 
+def with_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
+    """Attach each study's ``chisq_max``; the rows stay where they are unless there are very many studies."""
+    return rows.join(broadcast_if_small(caps.select("study", "chisq_max"), "caps", BROADCAST_MAX_STUDIES), "study", "inner")
+
+
 def apply_cap(rows: DataFrame, caps: DataFrame) -> DataFrame:
     """Keep rows with ``Z^2 < chisq_max`` strictly (equality is removed)."""
-    return rows.join(caps.select("study", "chisq_max"), "study", "inner").where(
-        F.col("Z") * F.col("Z") < F.col("chisq_max")
-    ).drop("chisq_max")
+    return with_caps(rows, caps).where(F.col("Z") * F.col("Z") < F.col("chisq_max")).drop("chisq_max")
 
 
 def cap_report(rows: DataFrame, chisq_max: float | None = None) -> DataFrame:
     """Per study: the cap and the rows before, removed and after."""
-    caps = chisq_caps(rows, chisq_max)
-    joined = rows.join(caps, "study", "inner")
+    joined = with_caps(rows, chisq_caps(rows, chisq_max))
     removed = F.col("Z") * F.col("Z") >= F.col("chisq_max")
     return joined.groupBy("study", "chisq_max").agg(
         F.count(F.lit(1)).alias("n_before"), F.count_if(removed).alias("n_removed")
@@ -166,10 +171,9 @@ def cap_report(rows: DataFrame, chisq_max: float | None = None) -> DataFrame:
 
 def outlier_snps(rows: DataFrame) -> DataFrame:
     """Rows the default cap removes: ``Z^2 >= chisq_max``."""
-    caps = chisq_caps(rows)
     chisq = F.col("Z") * F.col("Z")
     return (
-        rows.join(caps.select("study", "chisq_max"), "study", "inner")
+        with_caps(rows, chisq_caps(rows))
         .where(chisq >= F.col("chisq_max"))
         .select("study", "SNP", "Z", "N", chisq.alias("chisq"), "chisq_max")
     )

@@ -14,7 +14,9 @@ from gwaspark.plans import heritability as hr
 from gwaspark.plans.munging import allowed_lookup
 from gwaspark.session import materialize, work_dir
 from gwaspark.sources import sinks
-from gwaspark.sources.tables import Tables
+from gwaspark.sources.study_files import study_files
+from gwaspark.sources.sumstats_text import parse_sumstats
+from gwaspark.sources.tables import Tables, scan_annot_counts, scan_ld_scores, scan_ld_weights, scan_sumstats_files
 
 SUMSTATS_DDL = "SNP STRING, Z DOUBLE, N DOUBLE, A1 STRING, A2 STRING, study_id STRING"
 ESTIMATES = ("h2", "h2_se", "intercept", "intercept_se")
@@ -33,38 +35,69 @@ def heritability_run(rows: DataFrame, fixed: float = 1.0) -> DataFrame:
     for mode, intercept in (("free", None), ("fixed", fixed)):
         partitioned = hr.fit_partitioned(several, intercept=intercept).summary()
         single = hr.estimate_h2(one, intercept=intercept).summary
-        for fit, name in ((partitioned, "partitioned"), (single, "two_step" if intercept is None else "one_step")):
+        for fit in (partitioned, single):
             values = [F.col(c) for c in ESTIMATES]
             if intercept is not None:
                 values[2:] = [F.lit(float(intercept)).alias("intercept"), F.lit(None).cast("double").alias("intercept_se")]
-            fits.append(fit.select("study", F.lit(mode).alias("intercept_mode"), F.lit(name).alias("estimator"), F.col("n_snps").alias("_fitted"), *values))
+            fits.append(fit.select("study", F.lit(mode).alias("intercept_mode"), *values))
     fitted = fits[0]
     for more in fits[1:]:
         fitted = fitted.unionAll(more)
     modes = F.explode(F.array(F.lit("free"), F.lit("fixed"))).alias("intercept_mode")
-    studies = ri.few_snps(rows).join(pt.ld_condition_numbers(rows), "study").select("*", modes)
+    left = ri.cap_report(several).select("study", F.col("n_after").alias("_left"))
+    studies = ri.few_snps(rows).join(pt.ld_condition_numbers(rows), "study").join(left, "study", "left").select("*", modes)
+    free = F.col("intercept_mode") == "free"
+    estimator = F.when(F.col("n_annots") > 1, "partitioned").when(F.col("n_annots") == 1, F.when(free, "two_step").otherwise("one_step"))
     unreliable = F.col("condition_number").isNull() | (F.col("condition_number") > 1e5)
     return studies.join(fitted, ["study", "intercept_mode"], "left").select(
         "study",
         "intercept_mode",
         "n_annots",
-        "estimator",
-        F.coalesce("_fitted", "n_snps").alias("n_snps"),
-        *ESTIMATES,
+        estimator.alias("estimator"),
+        F.coalesce("_left", "n_snps").alias("n_snps"),
+        "h2",
+        "h2_se",
+        F.when(free, F.col("intercept")).otherwise(F.lit(float(fixed))).alias("intercept"),
+        "intercept_se",
         "few_snps",
         F.when(F.col("n_annots") > 0, unreliable).alias("collinear"),
     )
 
 
-def manifest_to_h2(t: Tables, out_dir: str) -> DataFrame:
+def heritability_run_job(
+    spark: SparkSession, sumstats_path: str, ld_scores_path: str, ld_weights_path: str, annot_counts_path: str, out_dir: str
+) -> DataFrame:
+    """Fit every study of some sumstats files in both intercept modes; write the summary and the logs.
+
+    ``sumstats_path`` holds plain or compressed text files, or stored lines. All annotations of
+    the LD scores take part. The logs give the rejected files and, per study, the SNPs left
+    after each merge and under the cap actually used.
+    """
+    sumstats, rejects, file_log = parse_sumstats(scan_sumstats_files(spark, sumstats_path))
+    sumstats = materialize(sumstats, "parsed")
+    scores, weights = scan_ld_scores(spark, ld_scores_path), scan_ld_weights(spark, ld_weights_path)
+    rows = materialize(ri.assemble(sumstats, scores, weights, scan_annot_counts(spark, annot_counts_path)), "regression-input")
+    summary = sinks.write_table(heritability_run(rows), f"{out_dir}/summary")
+    used = spark.read.parquet(summary).where("intercept_mode = 'free'").select("study", F.col("n_snps").alias("n_used"))
+    counts = ri.stage_counts(sumstats, scores, weights, rows).drop("n_capped").join(used, "study", "left")
+    for name, table in (("rejects", rejects), ("file_log", file_log), ("stage_counts", counts)):
+        sinks.write_table(table, f"{out_dir}/{name}")
+    return spark.read.parquet(summary)
+
+
+def manifest_to_h2(t: Tables, out_dir: str, study_folder: str | None = None) -> DataFrame:
     """Munge each study of the manifest, write its sumstats, fit h2 from the written files, report every study.
 
-    Sumstats go to ``<out_dir>/sumstats``, one gzip-compressed file per study. Listed studies
+    With ``study_folder`` each listed study's own file in it is read instead of the shared
+    association table. Sumstats go to ``<out_dir>/sumstats``, one gzip-compressed file per study. Listed studies
     without rows stay in the report as ``missing``.
     """
     listed = mf.with_study_ids(t.study_manifest()).groupBy("study_id").agg(F.min("line_no").alias("first_line"))
     listed = materialize(listed, "listed")
-    gwas = t.gwas_assoc().join(listed.select("study_id"), "study_id", "left_semi")
+    if study_folder:
+        gwas = study_files(t.study_manifest(), study_folder)[0]
+    else:
+        gwas = t.gwas_assoc().join(listed.select("study_id"), "study_id", "left_semi")
     sinks.write_per_study(mg.munge(gwas, allowed_lookup(t)), f"{out_dir}/sumstats")
     written = t.spark.read.options(header=True, sep="\t").schema(SUMSTATS_DDL)
     names = sinks.written_partitions(t.spark, f"{out_dir}/sumstats", "study_id")

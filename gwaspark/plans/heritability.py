@@ -27,6 +27,7 @@ from gwaspark.sources import sinks
 from gwaspark.sources.sumstats_text import parse_sumstats
 from gwaspark.sources.tables import (
     Tables,
+    annotation_columns,
     scan_annot_counts,
     scan_gwas,
     scan_ld_scores,
@@ -259,7 +260,8 @@ def partitioned_h2_job(
     sinks.write_table(ri.stage_counts(sumstats, scores, weights, rows, chisq_max), f"{out_dir}/stage_counts")
     sinks.write_table(ri.few_snps(rows), f"{out_dir}/few_snps")
     sinks.write_table(pt.ld_condition_numbers(rows), f"{out_dir}/ld_condition")
-    constants = ri.constant_annotations(ri.valid_regression_rows(ri.merge_ld(sumstats, scores, weights, list(ri.ANNOTATIONS))), counts, list(ri.ANNOTATIONS))
+    names = annotation_columns(scores)
+    constants = ri.constant_annotations(ri.valid_regression_rows(ri.merge_ld(sumstats, scores, weights, names)), counts, names)
     sinks.write_table(constants.where(F.col("dropped")), f"{out_dir}/dropped_annotations")
     write_jackknife(fit, out_dir, print_cov, print_delete_vals)
     return spark.read.options(header=True, sep="\t").schema(RESULTS_DDL).csv(results_dir)
@@ -306,7 +308,7 @@ def assemble_regression_query(spark: SparkSession, root: str) -> DataFrame:
 
 def constant_annots_query(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    names = list(ri.ANNOTATIONS)
+    names = annotation_columns(t.ld_scores())
     rows = ri.valid_regression_rows(ri.merge_ld(text_sumstats(t), t.ld_scores(), t.ld_weights(), names))
     return ri.constant_annotations(rows, t.annot_counts(), names).drop("idx")
 

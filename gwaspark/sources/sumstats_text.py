@@ -154,8 +154,8 @@ def parse_sumstats(lines: DataFrame, more: tuple[str, ...] = ()) -> tuple[DataFr
 def read_sumstats_text(spark, path: str) -> DataFrame:
     """Lines of plain or compressed text sumstats files under ``path``, as ``(file_name, line_no, line)``.
 
-    Line numbers follow file order: the split start and the row's position in
-    its split. Each file of a compressed format is read by one task.
+    Line numbers rise through the file from 0 for the first line, without gathering it:
+    a line counts from the first byte of its split. They have gaps between splits.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
@@ -163,5 +163,8 @@ def read_sumstats_text(spark, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    w = Window.partitionBy("file_name").orderBy("_block", "_seq")
-    return raw.select("file_name", (F.row_number().over(w) - 1).cast("bigint").alias("line_no"), "line")
+    # One row for each split of a file.
+    splits = raw.groupBy(F.col("file_name").alias("_file"), F.col("_block").alias("_start")).agg(F.min("_seq").alias("_first"))
+    same = (F.col("file_name") == F.col("_file")) & (F.col("_block") == F.col("_start"))
+    line_no = F.col("_block") + F.col("_seq") - F.col("_first")
+    return raw.join(F.broadcast(splits), same).select("file_name", line_no.alias("line_no"), "line")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gwaspark.sources.sumstats_text import read_sumstats_text
+
 GWAS_SCHEMA = {
     "study_id": "string",
     "chrom": "string",
@@ -44,17 +46,32 @@ TRAITS_SCHEMA = {
     "pop_prev": "double",
     "samp_prev": "double",
 }
-# Reference-panel LD scores: one double per annotation, in this order.
-ANNOTATIONS = ["base", "coding", "enhancer", "promoter", "conserved", "tfbs"]
-LD_SCORES_SCHEMA = {"SNP": "string", "CHR": "int", "BP": "bigint", **{a: "double" for a in ANNOTATIONS}}
+PANEL_SCHEMA = {"SNP": "string", "CHR": "int", "BP": "bigint"}
+# Columns of panel files that are neither keys nor annotations.
+PANEL_EXTRAS = ["CM", "MAF"]
 LD_WEIGHTS_SCHEMA = {"SNP": "string", "CHR": "int", "BP": "bigint", "w_ld": "double"}
-SNP_ANNOT_SCHEMA = {"SNP": "string", "CHR": "int", "BP": "bigint", **{a: "int" for a in ANNOTATIONS}}
 ANNOT_COUNTS_SCHEMA = {"annot": "string", "chrom": "int", "m": "double"}
 SUMSTATS_FILES_SCHEMA = {"file_name": "string", "line_no": "bigint", "line": "string"}
 
 _NUMERIC = {"tinyint", "smallint", "int", "bigint", "float", "double"}
 
 
+def quoted(name: str) -> str:
+    """A column name for expressions; annotation names may hold dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def annotation_columns(panel: DataFrame) -> list[str]:
+    """The annotations of LD scores or SNP memberships: every column but the keys and known extras."""
+    return [c for c in panel.columns if c not in (*PANEL_SCHEMA, *PANEL_EXTRAS)]
+
+
+def scan_panel(spark: SparkSession, path: str, kind: str, what: str) -> DataFrame:
+    """A panel table with the keys and whatever annotations it has, each as ``kind``."""
+    table = spark.read.parquet(path)
+    return conform(table, PANEL_SCHEMA | dict.fromkeys(annotation_columns(table), kind), what)
+
+
 def conform(df: DataFrame, schema: dict[str, str], what: str = "table") -> DataFrame:
     """Select ``schema``'s columns from ``df``, casting numeric widths, rejecting anything else."""
     present = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -64,12 +81,13 @@ def conform(df: DataFrame, schema: dict[str, str], what: str = "table") -> DataF
     cols = []
     for name, wanted in schema.items():
         have = present[name]
+        column = F.col(quoted(name))
         if have == wanted:
-            cols.append(F.col(name))
+            cols.append(column)
         elif have in _NUMERIC and wanted in _NUMERIC:
-            cols.append(F.col(name).cast(wanted).alias(name))
+            cols.append(column.cast(wanted).alias(name))
         elif wanted == "timestamp" and have.startswith("timestamp"):
-            cols.append(F.col(name).cast("timestamp").alias(name))
+            cols.append(column.cast("timestamp").alias(name))
         else:
             raise TypeError(f"{what}.{name} is {have}, expected {wanted}")
     return df.select(*cols)
@@ -121,7 +139,7 @@ def scan_traits(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_ld_scores(spark: SparkSession, path: str) -> DataFrame:
     """Reference LD scores, one row per panel SNP, one column per annotation."""
-    return read_parquet(spark, path, LD_SCORES_SCHEMA, "ld scores")
+    return scan_panel(spark, path, "double", "ld scores")
 
 
 def scan_ld_weights(spark: SparkSession, path: str) -> DataFrame:
@@ -129,7 +147,7 @@ def scan_ld_weights(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_snp_annot(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, SNP_ANNOT_SCHEMA, "snp annotations")
+    return scan_panel(spark, path, "int", "snp annotations")
 
 
 def scan_annot_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -137,7 +155,12 @@ def scan_annot_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_sumstats_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text sumstats, one row per line, with its file name and line number."""
+    """Raw text sumstats, one row per line, with its file name and line number.
+
+    Stored lines as Parquet, or a folder or pattern of plain or compressed text files.
+    """
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_sumstats_text(spark, path)
     return read_parquet(spark, path, SUMSTATS_FILES_SCHEMA, "sumstats files")
 
 
