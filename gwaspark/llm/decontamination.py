@@ -16,10 +16,15 @@ A found item counts as a leak if enough of its question, by five-word shingles,
 of the words of its answer stand in the passage. The answer is the item's last sentence;
 an item of one sentence is all question.
 
-Edge cases: null and empty texts hold no leak. Items without text, or with fewer words
-than a shingle, can't be told from chance and aren't searched. Repeated items are each
-reported. Case and punctuation don't matter. Extra columns are ignored. Items are taken in
-shards of bounded size, whose weights are computed within the shard.
+Items with fewer words than a shingle are found by their whole sequence of words, which
+must occur in the text; their score and overlaps are then 1.
+
+Items are taken in shards of bounded size. How rare each word is, and how long items are on
+average, is counted over all items, so scores don't depend on the shards.
+
+Edge cases: null and empty texts hold no leak. Items without a word aren't searched.
+Repeated items, and those with a null id, are each reported. Case and punctuation don't
+matter. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +41,7 @@ from pyspark.sql import functions as F
 
 from gwaspark.llm.batches import chunks, text_buffers
 from gwaspark.llm.tokens import PUNCTUATION, Sums, word_hashes, words
+from gwaspark.session import materialize
 
 SHARD_ITEMS, BLOCK_ITEMS = 20_000, 8
 K1, B = 1.2, 0.75
@@ -67,14 +74,28 @@ def _spans(start: np.ndarray, terms: np.ndarray) -> np.ndarray:
     return np.repeat(start[terms] - np.cumsum(count) + count, count) + np.arange(count.sum())
 
 
+class Frequencies(NamedTuple):
+    """In how many of the searched items each word occurs, their number and their mean length."""
+
+    terms: np.ndarray
+    items: np.ndarray
+    total: int
+    mean_length: float
+
+
 class ItemIndex:
     """Postings of BM25 weights by term, in item order, with the best weight per block of items."""
 
-    def __init__(self, items: list[tuple[int, str]]) -> None:
+    def __init__(self, items: list[tuple[int | None, str]], known: Frequencies | None = None) -> None:
         terms, first = _terms(pa.array([t for _, t in items], pa.string()))
         whole = [terms[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+        self.short: dict[int, dict[int, list[int | None]]] = {}
+        for (item, _), t in zip(items, whole, strict=True):
+            if 0 < len(t) < SHINGLE:
+                sequence = int(Sums(t).stretch(np.array([0]), np.array([len(t)]))[0])
+                self.short.setdefault(len(t), {}).setdefault(sequence, []).append(item)
         chosen = [i for i, t in enumerate(whole) if len(t) >= SHINGLE]
-        self.ids = np.array([items[i][0] for i in chosen], np.int64)
+        self.ids = [items[i][0] for i in chosen]
         self.longest = max((len(whole[i]) for i in chosen), default=0)
         if not chosen:
             return
@@ -88,9 +109,11 @@ class ItemIndex:
         self.vocabulary, term = np.unique(every, return_inverse=True)
         pairs, counts = np.unique(term * len(chosen) + owner, return_counts=True)
         term, self.item = pairs // len(chosen), pairs % len(chosen)
-        frequency = np.bincount(term)
-        rarity = np.log1p((len(chosen) - frequency + 0.5) / (frequency + 0.5))
-        self.weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.item] / lengths.mean()))
+        frequency, total, mean_length = np.bincount(term), len(chosen), lengths.mean()
+        if known:
+            frequency, total, mean_length = known.items[np.searchsorted(known.terms, self.vocabulary)], known.total, known.mean_length
+        rarity = np.log1p((total - frequency + 0.5) / (frequency + 0.5))
+        self.weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.item] / mean_length))
         self.weight /= np.bincount(self.item, self.weight)[self.item]
         self.start = np.searchsorted(term, np.arange(len(self.vocabulary) + 1))
         # The most frequent terms that together make up at most COMMON_SHARE of any item.
@@ -144,16 +167,34 @@ class ItemIndex:
         return [(int(i), float(scores[i])) for i in np.flatnonzero(scores >= least)]
 
 
+    def short_items(self, terms: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int | None]]:
+        """Each text that holds the whole word sequence of a short item, with the item's id."""
+        sums = Sums(terms) if self.short else None
+        for size, sequences in self.short.items():
+            start = np.arange(max(0, len(terms) - size + 1))
+            text = np.searchsorted(first, start, "right") - 1
+            within = start + size <= first[text + 1]
+            found = sums.stretch(start[within], start[within] + size)
+            hits = np.isin(found, np.array(list(sequences), np.uint64))
+            pairs = np.unique(np.stack([text[within][hits].astype(np.uint64), found[hits]]), axis=1)
+            for at, sequence in pairs.T.tolist():
+                yield from ((at, item) for item in sequences[sequence])
+
+
 def _find(sent, least: float, question_least: float, answer_least: float):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(sent.value)
+        index = ItemIndex(*sent.value)
         step, margin = max(1, index.longest), 1e-9
         for batch in batches:
-            if not len(index.ids):
-                continue
             rows: dict[tuple[int, int], tuple[float, float, float]] = {}
+            short: set[tuple[int, int]] = set()
             for part in chunks(batch, "text"):
                 terms, first = _terms(part.column("text"))
+                if index.short:
+                    ids = part.column("doc_id").to_pylist()
+                    short.update((ids[text], item) for text, item in index.short_items(terms, first))
+                if not index.ids:
+                    continue
                 number = index.lookup(terms)
                 count = np.diff(first)
                 passages = np.maximum(1, -(-count // step) - 1)
@@ -173,8 +214,9 @@ def _find(sent, least: float, question_least: float, answer_least: float):
                         if asked >= question_least and told >= answer_least:
                             key = (ids[text[p]], item)
                             rows[key] = max(rows.get(key, (0.0, 0.0, 0.0)), (score, asked, told))
-            if rows:
-                columns = [[d for d, _ in rows], [int(index.ids[i]) for _, i in rows], *map(list, zip(*rows.values(), strict=True))]
+            found = [(d, index.ids[i], *values) for (d, i), values in rows.items()] + [(*pair, 1.0, 1.0, 1.0) for pair in short]
+            if found:
+                columns = list(zip(*found, strict=True))
                 types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
                 names = ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
@@ -182,12 +224,31 @@ def _find(sent, least: float, question_least: float, answer_least: float):
     return find
 
 
+def _count_words(items: DataFrame) -> tuple[DataFrame, int, float]:
+    """For every shard its items' words with the number of all items that hold them; the items' number and mean length."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            terms, first = _terms(batch.column("text"))
+            each = [terms[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+            made = [pa.array([np.unique(t).view(np.int64) for t in each], pa.list_(pa.int64())), pa.array([len(t) for t in each])]
+            yield pa.RecordBatch.from_arrays([batch.column("shard"), *made], names=["shard", "terms", "words"])
+
+    split_items = items.select("shard", "text").mapInArrow(split, "shard long, terms array<long>, words long")
+    stored = materialize(split_items.where(F.col("words") >= SHINGLE), "item-words")
+    terms = stored.select("shard", F.explode("terms").alias("term"))
+    counted = terms.groupBy("term").agg(F.count("*").alias("items"))
+    total, mean = stored.agg(F.count("*"), F.avg("words")).first()
+    return materialize(terms.distinct().join(counted, "term"), "item-word-counts"), total, mean or 0.0
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     least_score: float = 0.5,
     question_overlap: float = 0.5,
     answer_overlap: float = 0.5,
+    shard_items: int = SHARD_ITEMS,
 ) -> DataFrame:
     """One row per document and test item that leaked into it, with the overlaps that show it.
 
@@ -196,10 +257,16 @@ def find_leaks(
     context = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text"))
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
-    shards = max(1, -(-items.count() // SHARD_ITEMS))
+    shards = max(1, -(-items.count() // shard_items))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    counted, total, mean_length = _count_words(items)
     found = []
     for shard in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(shards)) == shard).collect()
-        sent = context.broadcast(sorted((r.item_id, r.text) for r in rows if r.item_id is not None))
+        rows = items.where(F.col("shard") == shard).collect()
+        words_met = counted.where(F.col("shard") == shard).select("term", "items").toPandas()
+        terms = words_met["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(terms)
+        known = Frequencies(terms[order], words_met["items"].to_numpy(np.int64)[order], total, mean_length)
+        sent = context.broadcast((sorted(((r.item_id, r.text) for r in rows), key=lambda r: (r[0] is None, r[0] or 0, r[1])), known))
         found.append(texts.mapInArrow(_find(sent, least_score, question_overlap, answer_overlap), RESULT))
     return reduce(DataFrame.unionAll, found)

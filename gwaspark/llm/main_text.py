@@ -18,6 +18,7 @@ is no text. Extra columns are kept, except one named like the new column.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
 
@@ -51,15 +52,24 @@ class Page(HTMLParser):
         self.tags, self.parents, self.names = ["#page"], [-1], [()]
         self.texts: list[tuple[int, int, str, bool]] = []
         self.open, self.silent, self.links, self.block = [("#page", 0)], 0, 0, 0
+        self.names_open: Counter[str] = Counter()
         self.feed(CUT_TAG.sub("", html))
         self.close()
 
     def _pop(self, place: int) -> None:
         for tag, _ in self.open[place:]:
             self.silent -= tag in SILENT
+            self.names_open[tag] -= 1
         del self.open[place:]
         self.block += 1
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a declaration such as ``<![a>`` that the parser can't read, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE:
             self.links += tag == "a"
@@ -80,11 +90,14 @@ class Page(HTMLParser):
         self.parents.append(self.open[-1][1])
         self.names.append(tuple(w.lower() for w in WORDS.findall(values)) if values else ())
         self.open.append((tag, len(self.tags) - 1))
+        self.names_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
+        if not self.names_open[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place][0] == tag:
                 self._pop(place)

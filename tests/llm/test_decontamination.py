@@ -23,6 +23,8 @@ def test_planted_items_are_found_and_clean_texts_are_not(spark):
             text = f"{text} {items[item][1].upper() if i % 2 else items[item][1]} {text}"
             planted |= {(i, item)} | ({(i, 503)} if item == 3 else set())
         docs.append((i, text))
+    # The item of one word is in every text that has this word.
+    planted |= {(i, 502) for i, text in docs if text and "the" in text.lower().replace(".", " ").split()}
     found = d.find_leaks(
         spark.createDataFrame([(*row, 1) for row in docs], "doc_id long, text string, score int"),
         spark.createDataFrame(items, "item_id long, text string"),
@@ -46,3 +48,21 @@ def test_search_finds_all_items_above_the_threshold():
         assert sorted(i for i, _ in index.search(known, 0.6)) == np.flatnonzero(scores >= 0.6).tolist()
         hopeful = index.hopeful(number, np.array([0]), first[1:], 0.6)
         assert len(hopeful) == 1 or scores.max() < 0.6
+
+
+def test_short_items_need_their_whole_word_sequence(spark):
+    """Made-up questions of one to four words, one of them without an id."""
+    items = [(1, "Quark?"), (2, "who wrote it"), (None, "Who wrote it?"), (4, "one two three four"), (5, "?!"), (6, "five words are long enough")]
+    docs = [(0, "it wrote who"), (1, "x. Who wrote, it; quark"), (2, "one two three"), (3, "four one two three four"), (4, "who wrote"), (5, "it"), (None, "quark")]
+    found = d.find_leaks(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 2), (1, None), (3, 4), (None, 1)}
+
+
+def test_shards_change_no_score(spark):
+    draw = random.Random(6)
+    items = [(i, f"{sentence(draw, draw.randint(1, 40))} {sentence(draw, 5)}") for i in range(60)]
+    # Texts hold an item partly, so that scores lie around the threshold.
+    docs = [(i, f"{sentence(draw, 9)} {' '.join(items[i % 60][1].split()[: draw.randint(3, 40)])}") for i in range(200)]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    one, many = ({(r.doc_id, r.item_id): round(r.score, 9) for r in d.find_leaks(*tables, shard_items=n).collect()} for n in (1000, 7))
+    assert one == many and len(one) > 50 and min(one.values()) < 0.7

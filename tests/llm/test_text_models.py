@@ -1,8 +1,11 @@
 """Held-out accuracy and edge cases of the trained operators, on made-up texts."""
 
 import random
+import time
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gwaspark.llm import main_text, personal_data, quality
 from gwaspark.llm.page_layouts import MARK, invented_page
@@ -103,3 +106,15 @@ def test_main_text_of_broken_and_empty_pages(spark):
 def test_a_node_is_kept_only_with_its_parents():
     assert main_text.consistent([-1, 0, 1, 0], np.array([1.0, -3.0, 2.0, 1.0])) == [True, False, False, True]
     assert main_text.consistent([-1, 0, 1, 0], np.array([1.0, -1.0, 2.0, -1.0])) == [True, True, True, False]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(["<![", "<!", "<!--", "a", ">", "]]>", "<div>", "</div>", "</p>", "<p", "&#xD800;", "&", '"', "<![CDATA[", "<?", "</", " ", "-->", "<script>"]), max_size=12))
+def test_any_markup_is_parsed(parts):
+    assert len(main_text.Page("".join(parts)).tags) >= 1
+
+
+def test_deep_pages_with_stray_end_tags_take_linear_time():
+    start = time.process_time()
+    page = main_text.Page("<div>" * 8000 + "</section>" * 32_000 + "text")
+    assert len(page.tags) == 8001 and time.process_time() - start < 5
