@@ -27,51 +27,90 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from gwaspark.llm.batches import chunks
+from gwaspark.llm.batches import chunks, text_buffers
 from gwaspark.llm.numbering import numbered
+from gwaspark.llm.tokens import word_hashes, words
 from gwaspark.session import materialize
 
-WORD = re.compile(r"[^\t-\r ]+")
-PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-MOST_KNOWN = 500_000
+# Words of ASCII and Latin letters are split here, in the way of the vocabulary's own pattern.
+SIMPLE = re.compile("[\x00-\x7fÀ-ÖØ-öø-įı-ſ]*")
+PART = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+MOST_KNOWN = 1_000_000
+JOINED = 64
 
 
 class Encoder:
-    """Token ids by a vocabulary that never joins words across white space or, in ASCII, across kinds of characters."""
+    """Token ids by a vocabulary that lower-cases words and marks their ends.
+
+    Words and their parts are encoded when they are first met. Parts that need no further
+    splitting are encoded many at once; the marked ends tell their tokens apart.
+    """
 
     def __init__(self, vocabulary: str) -> None:
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.marks = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[str, bytes] = {}
+        self.whole, self.plain = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        for tokenizer in (self.whole, self.plain):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.plain.normalizer = None
+        by_byte = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), by_byte])
+        ids = self.whole.get_vocab()
+        self.last = np.zeros(max(ids.values()) + 1, bool)
+        self.last[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+        self.marks = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        self.words: dict[int, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _split(self, word: str) -> list[str]:
-        if word.isascii() and not any(mark in word for mark in self.marks):
-            return PART.findall(word.lower())
-        return [word]
-
-    def _learn(self, new: list[str]) -> None:
+    def _each(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _together(self, parts: list[str]) -> list[bytes]:
+        joined = [" ".join(parts[i : i + JOINED]) for i in range(0, len(parts), JOINED)]
+        encoded = self.plain.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.array([i for e in encoded for i in e.ids], "<u4")
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()
+        if len(ends) != len(parts):
+            return self._each(parts)
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The packed ids of distinct words without white space in them."""
+        marks = [mark for mark in self.marks if mark in " ".join(words)]
+        simple = [bool(SIMPLE.fullmatch(w)) and not (marks and any(mark in w for mark in marks)) for w in words]
+        split = [PART.findall(w.lower()) if s else [w] for w, s in zip(words, simple, strict=True)]
         if len(self.parts) > MOST_KNOWN:
             self.parts = {}
-        split = [self._split(word) for word in new]
-        parts = list(set(chain.from_iterable(split)).difference(self.parts))
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.parts.update((part, np.array(e.ids, "<u4").tobytes()) for part, e in zip(parts, encoded, strict=True))
-        self.words.update((word, b"".join(map(self.parts.__getitem__, p))) for word, p in zip(new, split, strict=True))
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """The packed little-endian 32-bit ids of each text."""
-        words = [WORD.findall(text or "") for text in texts]
+        for kind, encode in ((True, self._together), (False, self._each)):
+            parts = list(set(chain.from_iterable(p for p, s in zip(split, simple, strict=True) if s is kind)).difference(self.parts))
+            self.parts.update(zip(parts, encode(parts), strict=True))
+        return [b"".join(map(self.parts.__getitem__, p)) for p in split]
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where each text's begin; the last offset is the end.
+
+        Words are told apart by 64-bit hashes, so only those that a batch holds for the first time become strings.
+        """
+        data, offsets = text_buffers(texts)
+        starts, ends, first = words(data, offsets)
+        hashes, example, word = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.words) > MOST_KNOWN:
             self.words = {}
-        new = set(chain.from_iterable(words)).difference(self.words)
+        known = list(map(self.words.get, hashes.tolist()))
+        new = [i for i, ids in enumerate(known) if ids is None]
         if new:
-            self._learn(list(new))
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+            whole = data.tobytes()
+            spans = zip(starts[example[new]].tolist(), ends[example[new]].tolist(), strict=True)
+            for i, ids in zip(new, self._encode([whole[a:b].decode() for a, b in spans]), strict=True):
+                known[i] = ids
+            self.words.update(zip(hashes[new].tolist(), [known[i] for i in new], strict=True))
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        before = np.cumsum(sizes) - sizes
+        place = np.concatenate(([0], np.cumsum(sizes[word])))
+        source = np.repeat(before[word] - place[:-1], sizes[word]) + np.arange(place[-1])
+        return np.frombuffer(b"".join(known), "<u4")[source], place[first]
 
 
 @lru_cache(1)
@@ -84,18 +123,24 @@ def pieces(documents: DataFrame, vocabulary_path: str, size: int = 2048, end: in
     """``doc_id, piece, start, length, ids`` of every document's tokens, followed by the ``end`` id."""
     file = documents.sparkSession.sparkContext.broadcast(Path(vocabulary_path).read_text(encoding="utf-8"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    mark = np.array([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = shared_encoder(file.value)
         for batch in batches:
             for part in chunks(batch, "text"):
-                ids = [tokens + mark for tokens in encode(part.column("text").to_pylist())]
-                cuts = [(row, at) for row, tokens in enumerate(ids) for at in range(0, len(tokens), 4 * size)]
-                made = [ids[row][at : at + 4 * size] for row, at in cuts]
-                rows, at = np.array(cuts, np.int64).T
-                columns = [part.column("doc_id").take(pa.array(rows)), pa.array(at // (4 * size), pa.int32()), pa.array(at // 4)]
-                columns += [pa.array([len(m) // 4 for m in made], pa.int64()), pa.array(made, pa.binary())]
+                ids, offsets = encode(part.column("text"))
+                ids = np.insert(ids, offsets[1:], end)
+                first = offsets[:-1] + np.arange(part.num_rows)
+                total = np.diff(offsets) + 1
+                n = -(-total // size)
+                row = np.repeat(np.arange(part.num_rows), n)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                length = np.minimum(total[row] - piece * size, size)
+                at = (first[row] + piece * size) * 4
+                packed = ids.tobytes()
+                made = [packed[a:b] for a, b in zip(at.tolist(), (at + length * 4).tolist(), strict=True)]
+                columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(piece * size)]
+                columns += [pa.array(length), pa.array(made, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "piece", "start", "length", "ids"])
 
     return documents.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")

@@ -2,6 +2,7 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -20,7 +21,7 @@ ODD = [
 @given(st.text(st.sampled_from("aBé'sT <|>endoftx.1ǅ́ \x1c\t\n—"), max_size=40))
 def test_ids_equal_the_tokenizers_library(text):
     encoder = packing.shared_encoder(open(VOCABULARY, encoding="utf-8").read())
-    assert np.frombuffer(encoder([text])[0], "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder(pa.array([text]))[0].tolist() == encoder.whole.encode(text, add_special_tokens=False).ids
 
 
 @settings(deadline=None, max_examples=200)
