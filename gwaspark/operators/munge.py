@@ -48,6 +48,20 @@ def dedupe_by_rsid(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def preferred_by_aggregation(rows: DataFrame) -> DataFrame:
+    """The same rows as ``dedupe_by_rsid``, as an aggregation, so that a stream can keep them as state.
+
+    ``rows`` has the preference columns and ``Z``. The smallest structure wins: each column
+    follows a flag that puts nulls last, and a descending one is negated.
+    """
+    fields = []
+    for c, descending in PREFERENCE:
+        fields += [F.col(c).isNull().alias(f"no_{c}"), (-F.col(c) if descending else F.col(c)).alias(c)]
+    best = rows.groupBy(*KEY).agg(F.min(F.struct(*fields, "Z")).alias("best"))
+    values = [(-F.col(f"best.{c}") if descending else F.col(f"best.{c}")).alias(c) for c, descending in PREFERENCE]
+    return best.select(*KEY, *values, "best.Z")
+
+
 def with_z(rows: DataFrame) -> DataFrame:
     """``study_id, SNP, Z, N (double), A1, A2`` of deduped rows carrying ``Z``."""
     return rows.select("study_id", "SNP", "Z", F.col("N").cast("double").alias("N"), "A1", "A2")

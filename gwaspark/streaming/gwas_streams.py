@@ -9,9 +9,11 @@ checkpoint neither loses nor double-counts rows:
 - ``chisq monitor``: Spark's stateful aggregation keeps per-study count, sum
   and max chi-square; updated studies are upserted into a small snapshot
   table, one version per batch.
-- ``munge``: each batch's preferred rows are merged into the study-partitioned
-  munged table (only touched studies are rewritten), then the per-study QC of
-  those studies is refreshed.
+- ``munge``: Spark's state store keeps the preferred row of every study and SNP.
+  The keys that a batch touches are merged into the study-partitioned munged
+  table (only touched studies are rewritten), then the per-study QC of those
+  studies is refreshed. For state beyond the executors' memory set Spark's
+  RocksDB state store.
 - ``annotate``: annotated rows not already stored are appended, so exact
   repeats in later batches add nothing.
 """
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gwaspark.operators import annotate as ann
+from gwaspark.operators import munge as mg
 from gwaspark.operators import qc
 from gwaspark.operators.tables import append_new_rows, read_appended
 from gwaspark.plans import sql_fragments as sq
 from gwaspark.plans import upsert
+from gwaspark.session import materialize
 from gwaspark.sources.sinks import read_latest_snapshot, upsert_snapshot
 from gwaspark.sources.tables import GWAS_SCHEMA
 
@@ -71,15 +75,20 @@ def start_munge_stream(
     spark: SparkSession, source_dir: str, allowed: DataFrame, checkpoint_dir: str, table_dir: str, qc_dir: str,
     files_per_batch: int = 1, available_now: bool = True,
 ) -> StreamingQuery:
-    """Upsert the munged table by (study_id, SNP) batch by batch and refresh the touched studies' QC."""
+    """Upsert the munged table by (study_id, SNP) batch by batch and refresh the touched studies' QC.
+
+    Progress and the preferred rows live in the checkpoint.
+    """
+    rows = mg.valid_annotated(gwas_stream(spark, source_dir, files_per_batch), allowed)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert.merge_munged(upsert.preferred_rows(batch, allowed), table_dir)
+        batch = materialize(batch, "munge-batch")
+        upsert.merge_munged(batch, table_dir)
         touched = batch.select("study_id").distinct()
         current = upsert.munged_view(spark, table_dir).join(F.broadcast(touched), "study_id", "left_semi")
         upsert_snapshot(qc.chisq_qc(current, "study_id"), batch_id, qc_dir, ["study_id"])
 
-    return _start(gwas_stream(spark, source_dir, files_per_batch), checkpoint_dir, sink, "append", available_now)
+    return _start(mg.preferred_by_aggregation(rows), checkpoint_dir, sink, "update", available_now)
 
 
 def start_annotate_stream(
