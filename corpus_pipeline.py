@@ -36,8 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(materialize(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    # Rows are told apart by id and text, so a row without an id, or with a repeated one, is judged by itself.
+    row = F.xxhash64("doc_id", "text")
+    leaks = decontamination.find_leaks(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = materialize(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
+    return docs.withColumn("_row", row).join(found, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
