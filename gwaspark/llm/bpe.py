@@ -4,7 +4,8 @@ Texts are split into pieces by the vocabulary's pattern. Pieces not met before i
 task are encoded together: their bytes stand in one flat symbol array, and each round
 looks every neighbouring pair up by binary search in the sorted pair keys, then merges
 the lowest-ranked pair of each piece wherever it occurs in it. Pieces leave the array
-when no pair is left. Decoding gathers the bytes of all tokens of a batch at once.
+when no pair is left. A piece of more than ``LONG`` bytes would keep the rounds going for
+it alone, so its pairs wait in a priority queue instead; the ids are the same. Decoding gathers the bytes of all tokens of a batch at once.
 
 Token ids are packed as little-endian unsigned 32-bit integers, the form in which
 training loaders map token files.
@@ -16,11 +17,12 @@ become replacement characters. Memory grows with the longest text, not with the
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import sys
 import unicodedata
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -35,6 +37,7 @@ from gwaspark.llm.batches import add_columns, text_buffers
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_RANK = np.iinfo(np.int64).max
 MOST_KNOWN = 1_000_000
+LONG = 512
 
 
 @lru_cache
@@ -74,9 +77,48 @@ class Vocabulary:
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and merged symbol of each pair key."""
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist(), strict=True), strict=True))
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """The packed token ids of each piece."""
         data = [p.encode("utf-8", "replace") for p in pieces]
+        short = iter(self._encode_together([d for d in data if len(d) <= LONG]))
+        return [next(short) if len(d) <= LONG else self._encode_long(d) for d in data]
+
+    def _encode_long(self, data: bytes) -> bytes:
+        """The packed ids of one piece; its lowest-ranked, then leftmost pair is merged first."""
+        symbols = self.byte_ids[np.frombuffer(data, np.uint8)].tolist()
+        size = len(symbols)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        queue: list[tuple[int, int, int]] = []
+
+        def add(at: int) -> None:
+            if at >= 0 and after[at] < size:
+                pair = symbols[at] << 32 | symbols[after[at]]
+                if pair in self.merges:
+                    heapq.heappush(queue, (self.merges[pair][0], at, pair))
+
+        for at in range(size):
+            add(at)
+        while queue:
+            _, at, pair = heapq.heappop(queue)
+            right = after[at]
+            if right >= size or symbols[at] << 32 | symbols[right] != pair:
+                continue  # one of the two has been merged with another symbol
+            symbols[at], symbols[right] = self.merges[pair][1], -1
+            after[at] = after[right]
+            if after[at] < size:
+                before[after[at]] = at
+            add(before[at])
+            add(at)
+        return np.array([s for s in symbols if s >= 0], "<u4").tobytes()
+
+    def _encode_together(self, data: list[bytes]) -> list[bytes]:
+        if not data:
+            return []
         lengths = np.array([len(d) for d in data])
         symbols = self.byte_ids[np.frombuffer(b"".join(data), np.uint8)]
         owner = np.repeat(np.arange(len(data)), lengths)

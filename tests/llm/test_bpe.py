@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 import pyarrow as pa
@@ -48,3 +49,10 @@ def test_broken_characters_are_replaced(library):
 
 def test_empty_table(spark):
     assert bpe.encode(spark.createDataFrame([], "text string"), PATH).count() == 0
+
+
+def test_long_words_equal_the_library(library):
+    vocabulary, draw = bpe.Vocabulary(bpe.read_vocabulary(PATH)), random.Random(4)
+    words = ["".join(draw.choices(letters, k=size)) for letters in ("aab", "etaoinshr", "éa中") for size in (100, 600, 20_000)]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in vocabulary.encode_pieces(words)]
+    assert found == [library.encode(w, add_special_tokens=False).ids for w in words]
