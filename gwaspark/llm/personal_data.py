@@ -195,8 +195,10 @@ def tag_stretches(model: Tagger, stretches: list[str], most: int = 512) -> list[
             ids[row, : len(stretches[i])] = character_ids(stretches[i])
         scores = np.zeros((ids.shape[1], len(group), 1 + 2 * len(KINDS)), np.float32)
         weight = np.zeros(ids.shape[1], np.float32)
-        for start in range(0, STRIDE * windows, STRIDE):
-            part = model.scores(ids[:, start : start + WINDOW])
+        cut = np.concatenate([ids[:, start : start + WINDOW] for start in range(0, STRIDE * windows, STRIDE)])
+        read = np.concatenate([model.scores(cut[i : i + most]) for i in range(0, len(cut), most)], axis=1)
+        for n, start in enumerate(range(0, STRIDE * windows, STRIDE)):
+            part = read[:, n * len(group) : (n + 1) * len(group)]
             scores[start : start + WINDOW] += part * nearness[:, None, None]
             weight[start : start + WINDOW] += nearness
         tags = model.decode(scores / weight[:, None, None])
@@ -226,9 +228,12 @@ def find_spans(model: Tagger, texts: list[str]) -> list[list[tuple[str, int, int
     fixed = [pattern_spans(t) for t in texts]
     where = [(i, a, b) for i, t in enumerate(texts) for a, b in _stretches(t)]
     added: list[list[Span]] = [[] for _ in texts]
+    taken = [bytearray(len(t)) for t in texts]
+    for marks, spans in zip(taken, fixed, strict=True):
+        for _, a, b in spans:
+            marks[a:b] = b"\1" * (b - a)
     for (i, a, _), tags in zip(where, tag_stretches(model, [texts[i][a:b] for i, a, b in where]), strict=True):
-        taken = [s for s in fixed[i] if s[2] > a]
-        added[i] += [s for s in _model_spans(texts[i], a, tags) if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+        added[i] += [s for s in _model_spans(texts[i], a, tags) if not any(taken[i][s[1] : s[2]])]
     rank = lambda s: (KINDS.index(s[0]), s[1])
     return [sorted([(*s, True) for s in f] + [(*s, False) for s in more], key=rank) for f, more in zip(fixed, added, strict=True)]
 

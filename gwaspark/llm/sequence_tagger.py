@@ -10,6 +10,8 @@ import numpy as np
 
 CHARACTERS = 132
 HIDDEN = 24
+#: Texts of more characters are decoded in blocks of BLOCK.
+LONG, BLOCK = 4096, 256
 
 
 def character_ids(text: str) -> np.ndarray:
@@ -126,6 +128,8 @@ class Tagger:
 
     def decode(self, scores: np.ndarray) -> np.ndarray:
         """The best tags of (position, text, tag) scores, as (text, position)."""
+        if len(scores) > LONG:
+            return np.stack([self._decode_blocks(scores[:, text]) for text in range(scores.shape[1])])
         best, came = scores[0], []
         for now in scores[1:]:
             reached = best[:, :, None] + self.weights["next"]
@@ -135,3 +139,39 @@ class Tagger:
         for back in reversed(came):
             path.append(back[np.arange(len(path[-1])), path[-1]])
         return np.stack(path[::-1], axis=1)
+
+    def _decode_blocks(self, scores: np.ndarray) -> np.ndarray:
+        """The best tags of one text's (position, tag) scores.
+
+        All blocks step forward together, from every tag that may stand before them; the best
+        path through the blocks then picks one of these ways in each.
+        """
+        tags = scores.shape[1]
+        blocks = -(-(len(scores) - 1) // BLOCK)
+        rest = len(scores) - 1 - (blocks - 1) * BLOCK
+        after = np.zeros((blocks * BLOCK, tags), scores.dtype)
+        after[: len(scores) - 1] = scores[1:]
+        after = after.reshape(blocks, BLOCK, tags)
+        stay = np.where(np.eye(tags, dtype=bool), 0, -np.inf).astype(scores.dtype)
+        best = np.repeat(stay[None], blocks, axis=0)
+        came = np.empty((BLOCK, blocks, tags, tags), np.uint8)
+        for t in range(BLOCK):
+            step = self.weights["next"] + after[:, t, None, :]
+            if t >= rest:
+                step[-1] = stay  # behind the end of the text
+            reached = best[:, :, :, None] + step[:, None]
+            came[t], best = reached.argmax(axis=2), reached.max(axis=2)
+        total, entered = scores[0], []
+        for block in best:
+            reached = total[:, None] + block
+            entered.append(reached.argmax(axis=0))
+            total = reached.max(axis=0)
+        ends = [int(total.argmax())]
+        for back in reversed(entered):
+            ends.append(int(back[ends[-1]]))
+        first, now = np.array(ends[:0:-1]), np.array(ends[-2::-1])
+        path = np.empty((blocks, BLOCK), np.int64)
+        for t in reversed(range(BLOCK)):
+            path[:, t] = now
+            now = came[t, np.arange(blocks), first, now]
+        return np.append(ends[-1], path.ravel()[: len(scores) - 1])

@@ -1,13 +1,14 @@
 """Held-out accuracy and edge cases of the trained operators, on made-up texts."""
 
 import random
+import re
 import time
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gwaspark.llm import main_text, personal_data, quality
+from gwaspark.llm import main_text, personal_data, quality, sequence_tagger
 from gwaspark.llm.page_layouts import MARK, invented_page
 from gwaspark.llm.sequence_tagger import Tagger
 
@@ -42,6 +43,51 @@ def test_patterns():
     assert personal_data.pattern_spans("") == []
 
 
+def plain_patterns(text):
+    """The same spans by plain regular expressions, which take long on some texts."""
+    digits = lambda value: re.sub("[^0-9]", "", value)
+    checks = {
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+": ("email", lambda v: True),
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)": ("ip", lambda v: all(int(p) <= 255 for p in v.split("."))),
+        r"[0-9]([ -]?[0-9])+": ("card", lambda v: 13 <= len(digits(v)) <= 19 and personal_data.passes_luhn(digits(v))),
+        r"\+[0-9][ ().0-9-]+[0-9]": ("phone", lambda v: 9 <= len(digits(v)) <= 15),
+    }
+    return [(kind, *m.span()) for pattern, (kind, valid) in checks.items() for m in re.finditer(pattern, text) if valid(m[0])]
+
+
+def test_patterns_equal_plain_expressions_on_random_texts():
+    draw, seen = random.Random(12), set()
+    parts = ["@", ".", "-", " ", "+", "a", "b.c", "%", "(", ")", "é", "1", "0", "25", "255", "256", "4111", "4111 1111", "1111", "x@y.z", "10.0"]
+    for _ in range(20_000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        found = personal_data.pattern_spans(text)
+        assert found == plain_patterns(text), text
+        seen.update(kind for kind, _, _ in found)
+    assert seen == set(personal_data.KINDS)
+
+
+def test_long_texts_are_decoded_as_short_ones(monkeypatch):
+    draw = np.random.default_rng(3)
+    model = Tagger(9)
+    model.weights["next"] = draw.normal(size=(9, 9))
+    for length in (258, 512, 513, 900):
+        scores = draw.normal(size=(length, 2, 9))
+        whole = model.decode(scores)
+        with monkeypatch.context() as patch:
+            patch.setattr(sequence_tagger, "LONG", 257)
+            assert (model.decode(scores) == whole).all()
+
+
+def test_a_long_log_takes_linear_time():
+    draw = random.Random(2)
+    line = lambda: f"10.{draw.randrange(256)}.3.{draw.randrange(256)} - [10/Oct/2000:13:55:36] GET /{draw.randrange(999)} 200\n"
+    log = "".join(line() for _ in range(4000))  # one stretch of 200,000 characters
+    started = time.perf_counter()
+    spans = personal_data.find_spans(Tagger(9), [log])[0]
+    assert sum(by_pattern for *_, by_pattern in spans) == 4000
+    assert time.perf_counter() - started < 15
+
+
 def test_tagger_gradients():
     model, draw = Tagger(5), np.random.default_rng(0)
     model.weights = {k: w.astype(float) for k, w in model.weights.items()}
