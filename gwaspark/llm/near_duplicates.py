@@ -7,7 +7,7 @@
    neighbours are in different groups. Their links already join most of each group.
 4. What may still be linked are nodes of one region that are in different groups. Each
    node outside its region's main group is compared with the region's other nodes.
-   In regions with very many groups, only nodes that share one of their rarest shingles
+   In regions where that takes very many comparisons, only nodes that share one of their rarest shingles
    are compared: linked sets always do (prefix filter), so no link is lost.
 
 A pair at the threshold shares a region of depth 4 in at least one of 16 trees with
@@ -39,7 +39,8 @@ TREES, KEY, DEPTH = 16, 8, 4
 NEIGHBOUR_TREES = 4
 BLOCK = 1024
 REQUESTS = 2000
-CROWD = 5000
+#: Regions that take more comparisons are told apart by rare shingles.
+CROWD = 25_000_000
 #: Shingles are counted in so many buckets, to tell rare ones from frequent ones.
 BUCKETS = 1 << 20
 #: Up to so many ids, texts are filtered by a broadcast, beyond it by a shuffle join.
@@ -166,12 +167,14 @@ def _regions(trees: DataFrame, depth: int) -> DataFrame:
 
 
 def _main_groups(mates: DataFrame) -> DataFrame:
-    """Regions with several groups: their number and the largest one."""
+    """Regions with several groups: the largest one, and the comparisons of all other nodes with the region's."""
     sizes = mates.groupBy("region", "component").agg(F.count("*").alias("n"))
     regions = sizes.groupBy("region").agg(
-        F.count("*").alias("groups"), F.max(F.struct("n", "component"))["component"].alias("main")
+        F.sum("n").cast("double").alias("nodes"), F.max(F.struct("n", "component")).alias("largest")
     )
-    return materialize(regions.where("groups > 1"), "regions")
+    outside = F.col("nodes") - F.col("largest.n")
+    regions = regions.select("region", F.col("largest.component").alias("main"), (outside * F.col("nodes")).alias("comparisons"))
+    return materialize(regions.where("comparisons > 0"), "regions")
 
 
 def _requests(mates: DataFrame, regions: DataFrame) -> DataFrame:
@@ -216,8 +219,8 @@ def _by_rare_shingles(mates: DataFrame, sets: DataFrame, percent: int) -> DataFr
 def _asking(mates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Which node has still to be compared with which block: ``node``, ``component``, ``block``."""
     regions = _main_groups(mates)
-    asked = _requests(mates, regions.where(F.col("groups") <= CROWD))
-    crowded = regions.where(F.col("groups") > CROWD).select("region")
+    asked = _requests(mates, regions.where(F.col("comparisons") <= CROWD))
+    crowded = regions.where(F.col("comparisons") > CROWD).select("region")
     if not crowded.isEmpty():
         rare = _by_rare_shingles(mates.join(crowded, "region"), sets, percent)
         asked = asked.unionAll(_requests(rare, _main_groups(rare))).distinct()

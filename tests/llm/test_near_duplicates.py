@@ -60,3 +60,14 @@ def test_crowded_regions_lose_no_link(spark, monkeypatch):
         80,
     ).collect()
     assert {(min(r), max(r)) for r in links} == {(node, node + 1) for node in range(0, 60, 2)}
+
+
+def test_two_large_groups_in_a_region_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(module, "CROWD", 1000)
+    sets, mates = [], []
+    for node in range(200):  # two groups of 100 nodes that have 20 of 100 shingles in common
+        sets.append((node, [*range(20), *range(1000 * (node % 2 + 1), 1000 * (node % 2 + 1) + 80)]))
+        mates.append((7, node, node % 2, 5))
+    mates = spark.createDataFrame(mates, "region long, node long, component long, block long")
+    asked = module._asking(mates, spark.createDataFrame(sets, "node long, shingles array<long>"), 80)
+    assert asked.count() == 0
