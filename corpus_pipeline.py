@@ -9,7 +9,7 @@ Rows with a null text or id stay unless a stage finds a reason against them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwaspark.llm import bpe, decontamination, near_duplicates, personal_data, quality
@@ -23,24 +23,30 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return quality.score(docs, weights).where("score >= 0.5").select(docs.columns)
 
 
+def row_key() -> Column:
+    """Tells rows apart by id and text, so a row without an id, or with a repeated one, is judged by itself."""
+    return F.xxhash64("doc_id", "text")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = near_duplicates.near_duplicates(docs)
-    others = materialize(groups.where("not kept").select("doc_id").distinct(), "copies")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = materialize(repeated, "repeated-ids")
-    left = docs.join(others, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """Keep the row with the smallest id of each near-duplicate group. Rows that repeat id and text stay once."""
+    keyed = docs.withColumn("_row", row_key())
+    rows = materialize(keyed.groupBy("_row").agg(F.min("doc_id").alias("id"), F.count("*").alias("n")), "rows")
+    groups = near_duplicates.near_duplicates(keyed.select("_row", "text"), id_column="_row").where("n_shingles > 0")
+    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id").distinct().join(rows, "_row"), "members")
+    first = F.min(F.struct(F.isnull("id"), "id", "_row"))["_row"]
+    chosen = members.groupBy("component_id").agg(first.alias("_row"))
+    others = materialize(members.join(chosen, "_row", "left_anti").select("_row"), "copies")
+    left, repeated = keyed.join(others, "_row", "left_anti"), rows.where("n > 1").select("_row")
+    once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(repeated, "_row", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    # Rows are told apart by id and text, so a row without an id, or with a repeated one, is judged by itself.
-    row = F.xxhash64("doc_id", "text")
-    leaks = decontamination.find_leaks(docs.select(row.alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    leaks = decontamination.find_leaks(docs.select(row_key().alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
     found = materialize(leaks.select(F.col("doc_id").alias("_row")).distinct(), "leaks")
-    return docs.withColumn("_row", row).join(found, "_row", "left_anti").select(docs.columns)
+    return docs.withColumn("_row", row_key()).join(found, "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
