@@ -13,3 +13,15 @@ def test_leaks_go_row_by_row(spark, tmp_path):
     kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted([(None, clean), (7, clean), (8, None), (9, "")], key=repr)
+
+
+def test_copies_go_row_by_row(spark):
+    words = [f"word{i}" for i in range(60)]
+    first, near, other = " ".join(words), " ".join([*words[:-1], "end"]), " ".join(reversed(words))
+    rows = [(3, near), (2, first), (7, first), (7, other), (7, other), (None, near), (None, "alone here"), (9, None), (10, None), (11, "")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    expected = [(2, first), (7, other), (None, "alone here"), (9, None), (10, None), (11, "")]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=repr) == sorted(expected, key=repr)
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
