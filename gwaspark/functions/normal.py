@@ -178,3 +178,38 @@ def liability_factor(pop_prev: ColumnOrName, samp_prev: ColumnOrName) -> Column:
     p = F.when(ok, _col(samp_prev))
     density = norm_pdf(norm_ppf(F.lit(1.0) - k))
     return F.pow(k * (F.lit(1.0) - k), F.lit(2.0)) / (p * (F.lit(1.0) - p) * F.pow(density, F.lit(2.0)))
+
+
+def two_sided_p(z: ColumnOrName) -> Column:
+    """Two-sided standard normal P-value of ``z``, to full relative precision until it leaves the range of a double.
+
+    Near zero it sums the series of the normal integral; from 3 on, where one minus the
+    integral would lose digits, it evaluates the continued fraction of the tail.
+    """
+    x = F.abs(_col(z))
+    density = F.exp(-x * x / 2) * F.lit(math.sqrt(2 / math.pi))
+    series = F.aggregate(F.sequence(F.lit(121), F.lit(3), F.lit(-2)), F.lit(1.0), lambda total, k: 1 + total * x * x / k)
+    fraction = F.aggregate(F.sequence(F.lit(80), F.lit(1), F.lit(-1)), x, lambda total, k: x + k / total)
+    return F.when(x < 3, 1 - density * x * series).otherwise(density / fraction)
+
+
+def chisq_upper_tail(q: ColumnOrName, df: ColumnOrName) -> Column:
+    """Probability that a chi-square variable with ``df`` (a whole number from 1) exceeds ``q``.
+
+    The tail is a finite sum of positive terms, each a factor ``q / (df - 2 i)`` from the next.
+    They are added by their logarithms, so many degrees of freedom don't overflow.
+    """
+    half, n = _col(q) / 2, _col(df)
+    odd = n % 2 == 1
+    # Terms h^a e^-h / gamma(a + 1) for a = 0, 1, .. (even df) or 1/2, 3/2, .. (odd df), up to df/2 - 1.
+    first = F.when(odd, F.log(half) / 2 - F.lit(math.log(math.pi) / 2 - math.log(2))).otherwise(F.lit(0.0)) - half
+    start = F.struct(first.alias("term"), F.lit(0.0).alias("total"))
+    power = F.when(odd, F.lit(0.5)).otherwise(F.lit(0.0))
+
+    def add(state: Column, i: Column) -> Column:
+        return F.struct((state.term + F.log(half) - F.log(i + power)).alias("term"), (state.total + F.exp(state.term)).alias("total"))
+
+    steps = F.when(n >= 2 + odd.cast("int"), F.sequence(F.lit(1), F.floor(n / 2).cast("int"))).otherwise(F.array().cast("array<int>"))
+    terms = F.aggregate(steps, start, add, lambda state: state.total)
+    tail = F.when(odd, two_sided_p(F.sqrt(_col(q)))).otherwise(F.lit(0.0)) + terms
+    return F.when(_col(q) > 0, F.least(tail, F.lit(1.0))).when(_col(q) == 0, F.lit(1.0))
