@@ -7,6 +7,8 @@ the same chromosome moved with them; otherwise its place is uncertain.
 The nearest anchors are found by ordered windows over genome bins. The last
 anchor before a bin and the first one after it come from a small table of bins,
 so no chromosome is gathered in one task. Only distinct positions take part.
+Both directions carry the last anchor seen along, once upwards and once
+downwards, so that the work grows with the positions of a bin, not their square.
 """
 
 from __future__ import annotations
@@ -14,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gwaspark.session import broadcast_if_small
+from gwaspark.session import broadcast_if_small, materialize
 
-BIN_BASES = 1_000_000
+BIN_BASES = 100_000
 MOST_BINS = 1_000_000
 
 
@@ -33,19 +35,20 @@ def lifted_positions(positions: DataFrame, known: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(known.schema["anchor"].dataType).alias("anchor")
     events = known.withColumn("wanted", F.lit(False)).unionByName(positions.select("chrom", "pos", nothing, F.lit(True).alias("wanted")))
     events = events.groupBy("chrom", "pos").agg(F.max("anchor").alias("anchor"), F.bool_or("wanted").alias("wanted"))
-    events = events.withColumn("bin", F.floor(F.col("pos") / BIN_BASES))
+    events = materialize(events.withColumn("bin", F.floor(F.col("pos") / BIN_BASES)), "genome-positions")
     bins = events.groupBy("chrom", "bin").agg(F.min("anchor").alias("first"), F.max("anchor").alias("last"))
-    by_bin, by_pos = Window.partitionBy("chrom").orderBy("bin"), Window.partitionBy("chrom", "bin").orderBy("pos")
-    start, end = Window.unboundedPreceding, Window.unboundedFollowing
+    bin_up, bin_down = (Window.partitionBy("chrom").orderBy(o) for o in (F.asc("bin"), F.desc("bin")))
+    pos_up, pos_down = (Window.partitionBy("chrom", "bin").orderBy(o) for o in (F.asc("pos"), F.desc("pos")))
+    start = Window.unboundedPreceding
     outer = bins.select(
         "chrom", "bin",
-        F.last("last", ignorenulls=True).over(by_bin.rowsBetween(start, -1)).alias("before"),
-        F.first("first", ignorenulls=True).over(by_bin.rowsBetween(1, end)).alias("after"),
+        F.last("last", ignorenulls=True).over(bin_up.rowsBetween(start, -1)).alias("before"),
+        F.last("first", ignorenulls=True).over(bin_down.rowsBetween(start, -1)).alias("after"),
     )
     inner = events.select(
         "*",
-        F.last("anchor", ignorenulls=True).over(by_pos.rowsBetween(start, 0)).alias("_below"),
-        F.first("anchor", ignorenulls=True).over(by_pos.rowsBetween(0, end)).alias("_above"),
+        F.last("anchor", ignorenulls=True).over(pos_up.rowsBetween(start, 0)).alias("_below"),
+        F.last("anchor", ignorenulls=True).over(pos_down.rowsBetween(start, 0)).alias("_above"),
     )
     found = inner.where("wanted").join(broadcast_if_small(outer, "genome-bins", MOST_BINS), ["chrom", "bin"])
     found = found.select("chrom", "pos", "anchor", F.coalesce("_below", "before").alias("below"), F.coalesce("_above", "after").alias("above"))
@@ -56,6 +59,6 @@ def lifted_positions(positions: DataFrame, known: DataFrame) -> DataFrame:
 
 def lift_to_build37(gwas: DataFrame, variant_index: DataFrame) -> DataFrame:
     """Every association row with ``chrom_b37, pos_b37`` (null if uncertain) and ``method``: exact, between or none."""
-    lifted = lifted_positions(gwas.select("chrom", "pos").distinct(), anchors(variant_index))
+    lifted = lifted_positions(gwas.select("chrom", "pos"), anchors(variant_index))
     joined = gwas.join(lifted, ["chrom", "pos"], "left")
     return joined.select(*gwas.columns, "chrom_b37", (F.col("pos") + F.col("shift")).alias("pos_b37"), F.coalesce("method", F.lit("none")).alias("method"))

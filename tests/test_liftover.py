@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from gwaspark.operators.liftover import lift_to_build37
+from gwaspark.operators.liftover import anchors, lift_to_build37, lifted_positions
 from gwaspark.plans import annotation as A
 from gwaspark.sources.tables import Tables
 
@@ -48,6 +48,14 @@ def test_lifting_equals_a_full_search(spark):
     assert {r.method for r in got} == {"exact", "between", "none"}
 
 
+def test_no_position_looks_through_the_rest_of_its_bin(spark):
+    """A frame up to the end of a bin is read again for each of its rows: the square of the bin's positions."""
+    index = spark.createDataFrame([("1", 5, "1", 6)], "chr_id string, position long, chr_id_b37 string, position_b37 long")
+    lifted = lifted_positions(spark.createDataFrame([("1", 5)], "chrom string, pos long"), anchors(index))
+    plan = lifted._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_lifting_the_tables(spark, sf001):
     t = Tables(spark, sf001)
     lookup = [tuple(r) for r in t.variant_lookup().select("chr_id", "position", "chr_id_b37", "position_b37").collect()]
