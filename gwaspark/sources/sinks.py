@@ -119,9 +119,12 @@ def write_table(df: DataFrame, table_dir: str) -> str:
 
 
 def write_snapshot(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as snapshot ``version`` in a fresh folder; returns its path."""
+    """Write ``df`` as snapshot ``version`` in a fresh folder; returns its path.
+
+    Only the write is one task: what computes the rows keeps its own tasks and their memory.
+    """
     path = f"{table_dir.rstrip('/')}/v={version:012d}-{uuid.uuid4().hex}"
-    df.coalesce(1).write.mode("errorifexists").parquet(path)
+    df.repartition(1).write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -30,7 +30,7 @@ from gwaspark.operators import qc
 from gwaspark.operators.tables import append_new_rows, read_appended
 from gwaspark.plans import sql_fragments as sq
 from gwaspark.plans import upsert
-from gwaspark.session import materialize
+from gwaspark.session import work_dir
 from gwaspark.sources.sinks import read_latest_snapshot, upsert_snapshot
 from gwaspark.sources.tables import GWAS_SCHEMA
 
@@ -48,6 +48,17 @@ def _start(df: DataFrame, checkpoint_dir: str, sink, output_mode: str = "append"
     return writer.start()
 
 
+def _stored(spark: SparkSession, batch: DataFrame, name: str) -> DataFrame:
+    """The batch's rows, computed once and read in the caller's session.
+
+    A stream's own session has no adaptive planning: each later step would use all
+    shuffle partitions, however small the batch.
+    """
+    path = work_dir(spark, name)
+    batch.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def start_chisq_monitor(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, files_per_batch: int = 1,
     available_now: bool = True,
@@ -59,7 +70,7 @@ def start_chisq_monitor(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_snapshot(batch, batch_id, table_dir, ["study_id"])
+        upsert_snapshot(_stored(spark, batch, "chisq-batch"), batch_id, table_dir, ["study_id"])
 
     return _start(agg, checkpoint_dir, sink, "update", available_now)
 
@@ -82,7 +93,7 @@ def start_munge_stream(
     rows = mg.valid_annotated(gwas_stream(spark, source_dir, files_per_batch), allowed)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "munge-batch")
+        batch = _stored(spark, batch, "munge-batch")
         upsert.merge_munged(batch, table_dir)
         touched = batch.select("study_id").distinct()
         current = upsert.munged_view(spark, table_dir).join(F.broadcast(touched), "study_id", "left_semi")
