@@ -63,7 +63,10 @@ def merge_studies(
     schema: str,
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace the touched studies' rows by ``combine(their current rows + new rows)``."""
+    """Replace the touched studies' rows by ``combine(their current rows + new rows)``.
+
+    A study's rows go to one file, or to several if adaptive planning finds them too many for one task.
+    """
     spark = new_rows.sparkSession
     staged = materialize(new_rows, "merge_new")
     version, index = _index(spark, table_dir)
@@ -73,7 +76,7 @@ def merge_studies(
         rows = _rows(spark, table_dir, index.join(touched, "study_id", "left_semi"), schema).unionByName(staged)
     merge = f"m{uuid.uuid4().hex}"
     folder = f"{table_dir}/data/merge={merge}"
-    combine(rows).repartition("study_id").write.mode("errorifexists").partitionBy("study_id").parquet(folder)
+    combine(rows).hint("rebalance", F.col("study_id")).write.mode("errorifexists").partitionBy("study_id").parquet(folder)
     entries = touched.select("study_id", F.lit(merge).alias("merge"))
     if index is not None:
         entries = index.join(touched, "study_id", "left_anti").unionByName(entries)
