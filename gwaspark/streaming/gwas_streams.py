@@ -110,7 +110,8 @@ def start_annotate_stream(
     identity = list(GWAS_SCHEMA) + ["rs_id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = ann.match_lookup(batch, allowed).where(F.col("rs_id").isNotNull())
+        # Repeats go when the rows are appended, so only matched rows are shuffled.
+        rows = ann.match_lookup(batch, allowed, distinct=False).where(F.col("rs_id").isNotNull())
         append_new_rows(rows.select(*identity), table_dir, ANNOTATED_DDL, identity)
 
     return _start(gwas_stream(spark, source_dir, files_per_batch), checkpoint_dir, sink, "append", available_now)
