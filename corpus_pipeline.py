@@ -56,9 +56,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Add the packed token ids and their number; ``text`` is what the ids decode to."""
-    encoded = bpe.decode(bpe.encode(docs, vocabulary_file()).drop("text"), vocabulary_file())
-    return encoded.withColumnRenamed("decoded", "text").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Add the packed token ids and their number; ``text`` is what the ids decode to.
+
+    The ids are stored before they are decoded: one task doing both would keep two Python workers in memory.
+    """
+    encoded = materialize(bpe.encode(docs, vocabulary_file()).drop("text"), "ids")
+    return bpe.decode(encoded, vocabulary_file()).withColumnRenamed("decoded", "text").withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -3,12 +3,15 @@
 import random
 import re
 import time
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gwaspark.llm import main_text, personal_data, quality, sequence_tagger
+from gwaspark.llm.batches import chunks
 from gwaspark.llm.page_layouts import MARK, invented_page
 from gwaspark.llm.sequence_tagger import Tagger
 
@@ -36,6 +39,17 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in quality.score(table, none).collect()} == {0.5}
 
 
+def test_learning_from_many_texts_needs_little_memory():
+    words = np.random.default_rng(4).integers(0, 900, (1000, 600)).astype(str)
+    batch = pa.RecordBatch.from_arrays([pa.array([" ".join(w) for w in words])], names=["text"])
+    tracemalloc.start()
+    try:
+        assert sum(len(quality._examples(part.column("text"))) for part in chunks(batch, "text")) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 60e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_patterns():
     text = "mail a.b@c.d.ef or @x.y, call +1 (555) 010-9999; from 10.0.0.255, 10.0.0.256, 4111 1111 1111 1111 and 4111111111111112"
     spans = [(kind, text[a:b]) for kind, a, b in personal_data.pattern_spans(text)]
